@@ -242,3 +242,45 @@ def tree_model_stats(tree_nodes: DataFrame) -> DataFrame:
             .select("name", "version", "n_trees", "n_nodes", "n_leaves",
                     F.col("max_depth").cast("int").alias("max_depth"),
                     "base_score", "n_features_used"))
+
+
+def rmse_by_round(vectors: DataFrame, model: TreeEnsemble, label_col: str,
+                  features_col: str = "features", every: int = 50) -> DataFrame:
+    """(round, rmse): error after trees 0..k for k = 0, every, 2*every, ... and the last.
+
+    Each task walks its rows through the trees once and emits the running
+    prediction at every reported round; Spark then averages the squared errors
+    in one aggregate.
+    """
+    tree_ids = sorted(model.trees)
+    if not tree_ids:
+        raise ValueError("the ensemble has no trees")
+    rounds = sorted({k for k in range(0, len(tree_ids), every)} | {tree_ids[-1]})
+    width = len(model.features)
+    upto = np.array([[1.0 if t <= k else 0.0 for k in rounds] for t in tree_ids])
+    schema = T.StructType([T.StructField("y", T.DoubleType()),
+                           T.StructField("preds", T.ArrayType(T.DoubleType()))])
+    arrow_schema = pa.schema([pa.field("y", pa.float64()), pa.field("preds", pa.list_(pa.float64()))])
+
+    def run(batches):
+        for b in batches:
+            n = b.num_rows
+            if n == 0:
+                continue
+            X = _features_matrix(b, features_col, width)
+            V = np.stack([model.trees[t]["value"][leaf_index(model.trees[t], X)]
+                          for t in tree_ids], axis=1)
+            out = model.base_score + V @ upto
+            preds = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, n * len(rounds) + 1, len(rounds), dtype=np.int32)),
+                pa.array(out.reshape(-1)))
+            y = b.column(b.schema.get_field_index("y")).cast(pa.float64())
+            yield pa.RecordBatch.from_arrays([y, preds], schema=arrow_schema)
+
+    per_row = (vectors.select(F.col(label_col).cast("double").alias("y"), features_col)
+               .mapInArrow(run, schema))
+    row = per_row.agg(*[F.sqrt(F.avg(F.pow(F.col("y") - F.col("preds")[j], 2))).alias(f"r{j}")
+                        for j in range(len(rounds))])
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("round"), F.col(f"r{j}").alias("rmse")) for j, k in enumerate(rounds)
+    ])).alias("x")).select(F.col("x.round").cast("int").alias("round"), "x.rmse")
