@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuator.functions.numbers import (
-    clean_double, is_unparseable, parse_number, truncate_int,
+    clean_double, finite, is_unparseable, parse_number, truncate_int,
 )
 from valuator.functions.text import (
     clean_category, clean_category_scoring, has_edge_space, strip_ws,
@@ -94,8 +94,7 @@ def quality_report(raw: DataFrame, spec: FeatureSpec = CARS) -> DataFrame:
                 F.count_if(col.rlike(r"\p{Lu}")).alias(f"{c}__upper"),
             ]
         if c in ("year", "odometer"):
-            aggs.append(F.count_if(is_unparseable(c, parse_number(c))
-                                   | (col.isNotNull() & F.isnan(parse_number(c))))
+            aggs.append(F.count_if(col.isNotNull() & ~F.coalesce(finite(parse_number(c)), F.lit(False)))
                         .alias(f"{c}__unparseable"))
         elif c == spec.target:
             aggs.append(F.count_if(F.isnan(col)).alias(f"{c}__unparseable"))
