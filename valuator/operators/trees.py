@@ -53,6 +53,34 @@ class TreeEnsemble:
         return list(zip(self.features, self.kinds))
 
 
+def _bad_number(x) -> bool:
+    return x is None or x != x
+
+
+def _check_tree(tid, nodes, index) -> None:
+    """Refuse a tree that would route rows to an undefined place: a split
+    without threshold or children, a child that does not exist, a leaf without
+    value, or a node listed twice with different content."""
+    by_id = {}
+    for n in nodes:
+        if n["node_id"] in by_id and by_id[n["node_id"]] != n:
+            raise ValueError(f"tree {tid}: node {n['node_id']} is stored twice with different content")
+        by_id[n["node_id"]] = n
+    if 0 not in by_id:
+        raise ValueError(f"tree {tid}: no root node")
+    for i, n in by_id.items():
+        if n["feature"] is not None:
+            if n["feature"] not in index:
+                raise ValueError(f"tree {tid}: node {i} splits on unknown feature {n['feature']!r}")
+            if _bad_number(n["threshold"]):
+                raise ValueError(f"tree {tid}: node {i} has no threshold")
+            for side in ("left_child", "right_child"):
+                if n[side] is None or n[side] not in by_id:
+                    raise ValueError(f"tree {tid}: node {i} has no valid {side}")
+        elif _bad_number(n["value"]):
+            raise ValueError(f"tree {tid}: leaf {i} has no value")
+
+
 def _trees_from_rows(rows, features) -> dict:
     index = {f: i for i, f in enumerate(features)}
     by_tree: dict = {}
@@ -60,6 +88,7 @@ def _trees_from_rows(rows, features) -> dict:
         by_tree.setdefault(r["tree_id"], []).append(r)
     trees = {}
     for tid, nodes in sorted(by_tree.items()):
+        _check_tree(tid, nodes, index)
         size = max(n["node_id"] for n in nodes) + 1
         feat = np.full(size, -1, dtype=np.int64)
         thr = np.zeros(size)
@@ -70,8 +99,6 @@ def _trees_from_rows(rows, features) -> dict:
         for n in nodes:
             i = n["node_id"]
             if n["feature"] is not None:
-                if n["feature"] not in index:
-                    raise ValueError(f"tree {tid} splits on unknown feature {n['feature']!r}")
                 feat[i] = index[n["feature"]]
                 thr[i] = n["threshold"]
                 left[i] = n["left_child"]
@@ -91,12 +118,11 @@ def load_ensemble(inputs: DataFrame, tree_nodes: DataFrame, name: str, version:
             .dropDuplicates(["position"]).orderBy("position").collect())
     if not spec:
         raise ValueError(f"no inputs stored for {name} version {version}")
-    nodes = (tree_nodes.where((F.col("name") == name) & (F.col("version") == version))
-             .dropDuplicates(["tree_id", "node_id"]))
+    nodes = tree_nodes.where((F.col("name") == name) & (F.col("version") == version))
     n = nodes.count()
     if n > max_nodes:
         raise ValueError(f"{name} {version} has {n} nodes, above the limit {max_nodes}")
-    rows = nodes.collect()
+    rows = [r.asDict() for r in nodes.drop("name", "version").distinct().collect()]
     features = [r["feature"] for r in spec]
     base = rows[0]["base_score"] if rows else 0.0
     return TreeEnsemble(
