@@ -1,6 +1,7 @@
 """Comparing query results from two engines."""
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,6 @@ def _norm(v):
     return v
 
 
-from decimal import Decimal  # noqa: E402
-
 
 def rows_of(records, columns):
     return [tuple(_norm(r[c]) for c in columns) for r in records]

@@ -66,11 +66,13 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     q = serve.start_serving(spark, os.path.join(src, "score_requests.parquet"), src, out, ckpt)
     q.awaitTermination()
     first = serve.read_output(spark, out, "predictions", ["request_id", "row_index"]).select(*RP.SCORED_COLUMNS)
-    assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
+    # Compared as exact multisets of rows.
+    assert sorted(first.collect()) == sorted(batch.collect())
     raw_rows = spark.read.parquet(os.path.join(out, "predictions")).count()
     q = serve.start_serving(spark, os.path.join(src, "score_requests.parquet"), src, out, ckpt)
     q.awaitTermination()
     assert spark.read.parquet(os.path.join(out, "predictions")).count() == raw_rows
     resp = serve.read_output(spark, out, "responses", ["request_id"])
     valid = RP.request_responses(spark, src)
-    assert resp.select("request_id", "response").exceptAll(valid.select("request_id", "response")).count() == 0
+    assert sorted(resp.select("request_id", "response").collect()) == \
+        sorted(valid.select("request_id", "response").collect())
