@@ -23,11 +23,12 @@ from valuator.operators import encoding as E
 from valuator.operators import importance as I
 from valuator.operators import listings as L
 from valuator.operators import metrics as M
+from valuator.operators import regularized as R
 from valuator.operators import sampling as S
 from valuator.operators import trees as TR
 from valuator.operators.ranks import exact_medians
 from valuator.plans.common import StoredVersion, clean_current, load_version, raw_listings
-from valuator.sources.tables import new_output_dir
+from valuator.sources.tables import new_output_dir, shared_dir
 from valuator.spec import CATEGORICAL, NUMERIC, OUTPUT_NAME
 
 MODEL_NAME = "used_car_price"
@@ -56,6 +57,7 @@ def prepare(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed:
             fit_on: str = "all") -> Prepared:
     """Clean, impute, encode, assemble and split.  With fit_on='train' the
     medians and the vocabulary see the train split only."""
+    shared_dir(spark)
     clean = clean_current(spark, source_dir)
     labelled = L.labelled(clean)
     split = S.split_train_test(labelled, "listing_id", test_size, seed)
@@ -198,3 +200,22 @@ def save_and_reload_model(spark: SparkSession, source_dir: str,
     tol = F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs("original"))
     return (original.join(again, "listing_id")
             .withColumn("same", F.abs(F.col("original") - F.col("reloaded")) <= tol))
+
+
+# The regularised learner runs one Spark job per tree level, so its report
+# query fits a short schedule; every other setting is the price model's.
+REGULARIZED_REPORT = R.RegularizedParams(n_estimators=20)
+
+
+def train_regularized_gbt(spark: SparkSession, source_dir: str,
+                          params: R.RegularizedParams = REGULARIZED_REPORT,
+                          test_size: float = 0.2, seed: int = 42,
+                          version: str = "regularized") -> DataFrame:
+    """Fit the regularised learner (L1/L2 leaf penalties, split penalty,
+    per-tree column sampling) on the train split of the prepared listings and
+    return its node table, the form every scorer and explainer here reads.
+    Pass `R.RegularizedParams()` for the full 500-round schedule."""
+    prepared = prepare(spark, source_dir, test_size, seed)
+    train = prepared.data.where(F.col("split") == "train").select("listing_id", "features", "label")
+    fitted = R.fit_regularized_gbt(train, [f for f, _ in prepared.positions], params)
+    return fitted.node_table(spark, MODEL_NAME, version)

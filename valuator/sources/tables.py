@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,20 @@ def from_records(spark: SparkSession, rows, schema) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
-    Jobs write their durable outputs and streaming checkpoints below it so that
-    a lost executor never takes state with it.  The folder must be configured.
+    Jobs write their durable outputs, streaming checkpoints and lineage cuts
+    below it, so that a lost executor never takes state with it.  On a cluster
+    the folder must be configured.  A local session (one machine, as in tests
+    and trials) without one gets a fresh folder of its own.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = sc.getCheckpointDir()
     return d
 
 
