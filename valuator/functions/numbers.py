@@ -9,7 +9,7 @@ from valuator.functions.text import strip_ws
 
 # A plain decimal number, optionally signed, with an optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^[+-]?(inf|infinity)$"
+_INFINITY = r"(?i)^[+-]?(inf|infinity)$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _LONG_LIMIT = 2.0 ** 63
 
@@ -23,11 +23,10 @@ def parse_number(c) -> Column:
     form parse; 'inf' spellings give +-infinity; anything else, NaN included,
     gives null."""
     s = strip_ws(_col(c).cast("string"))
-    low = F.lower(s)
     inf = F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         F.when(s.rlike(_DECIMAL), s.try_cast("double"))
-        .when(low.rlike(_INFINITY), inf)
+        .when(s.rlike(_INFINITY), inf)
         .otherwise(F.lit(None).cast("double"))
     )
 

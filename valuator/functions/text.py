@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from valuator.spec import MISSING_SPELLINGS, UNKNOWN
 
-# Leading or trailing white space in the Unicode sense, as Python's str.strip()
-# sees it: Java's Unicode \s plus the four separator controls \x1c-\x1f.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space in the sense of Python's str.strip(): every code point for which
+# str.isspace() holds (tabs, newlines, the separator controls \x1c-\x1f,
+# no-break and ideographic spaces, and the other Unicode spaces).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
 
 def _col(c) -> Column:
@@ -17,12 +18,13 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove surrounding Unicode white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding white space.  A character-set trim, so no regular
+    expression runs per value."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def has_edge_space(c) -> Column:
-    return _col(c).rlike(r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$")
+    return _col(c) != strip_ws(c)
 
 
 def clean_category(c) -> Column:

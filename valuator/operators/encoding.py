@@ -3,7 +3,7 @@
 A vocabulary is a table `(feature, value, code)`: each feature's distinct
 cleaned values numbered from 0 in ascending code-point order.  Encoding is a
 left join per feature; a value without a row gets -1.  Each join broadcasts the
-vocabulary side only when its row count has been checked against a limit, and
+vocabulary side only when its estimated size has been checked against a limit, and
 otherwise falls back to a shuffle join (AQE splits skewed values).
 """
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from valuator.spec import CARS, FeatureSpec
 
-# Vocabularies up to this many rows per feature are broadcast to every task.
-BROADCAST_VOCAB_ROWS = 2_000_000
+# A feature's vocabulary is broadcast to every task when its estimated size
+# (value bytes plus a fixed per-row overhead) is at most this many bytes.
+BROADCAST_VOCAB_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 48
 
 
 def fit_vocabulary(df: DataFrame, cols=CARS.categorical) -> DataFrame:
@@ -33,7 +35,9 @@ def fit_vocabulary(df: DataFrame, cols=CARS.categorical) -> DataFrame:
 
 
 def vocab_sizes(vocab: DataFrame) -> dict:
-    return {r[0]: r[1] for r in vocab.groupBy("feature").count().collect()}
+    """Estimated bytes of each feature's vocabulary (one small aggregate)."""
+    size = F.sum(F.octet_length("value") + F.lit(ROW_OVERHEAD_BYTES))
+    return {r[0]: r[1] for r in vocab.groupBy("feature").agg(size.alias("bytes")).collect()}
 
 
 def encode_ordinal(df: DataFrame, vocab: DataFrame, cols=CARS.categorical,
@@ -45,7 +49,7 @@ def encode_ordinal(df: DataFrame, vocab: DataFrame, cols=CARS.categorical,
         v = (vocab.where(F.col("feature") == F.lit(c))
              .groupBy("value").agg(F.min("code").alias(f"_code_{c}"))
              .withColumnRenamed("value", f"_value_{c}"))
-        if sizes.get(c, 0) <= BROADCAST_VOCAB_ROWS:
+        if (sizes.get(c) or 0) <= BROADCAST_VOCAB_BYTES:
             v = F.broadcast(v)
         out = (out.join(v, out[c] == v[f"_value_{c}"], "left")
                .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_code_{c}"), F.lit(-1)))

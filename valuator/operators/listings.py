@@ -36,19 +36,20 @@ def cast_numeric(df: DataFrame) -> DataFrame:
     """year -> int (truncated), odometer -> double, price NaN -> null, car_age kept.
 
     Adds `n_bad`: year and odometer values that were text but did not parse.
+    Each text is parsed once into a staging column and the int, the range
+    checks and the flags read that column, so no parse is repeated per row.
     """
-    year_d = parse_number("year")
-    odo = parse_number("odometer")
-    year = truncate_int(year_d)
-    n_bad = (is_unparseable("year", year).cast("int")
-             + is_unparseable("odometer", odo).cast("int"))
-    return df.withColumns({
-        "year": year,
+    staged = df.withColumns({"_year_d": parse_number("year"), "_odo_d": parse_number("odometer")})
+    staged = staged.withColumn("_year_i", truncate_int("_year_d"))
+    n_bad = (is_unparseable("year", "_year_i").cast("int")
+             + is_unparseable("odometer", "_odo_d").cast("int"))
+    return staged.withColumns({
+        "year": F.col("_year_i"),
         "car_age": F.col("car_age").try_cast("int"),
-        "odometer": odo,
+        "odometer": F.col("_odo_d"),
         "price": clean_double("price"),
         "n_bad": n_bad,
-    })
+    }).drop("_year_d", "_odo_d", "_year_i")
 
 
 def normalize_categories(df: DataFrame, spec: FeatureSpec = CARS) -> DataFrame:

@@ -19,6 +19,15 @@ def _accuracy(n: int, max_band: int) -> int:
     return int(min(2_000_000, max(10_000, math.ceil(8.0 * n / max_band))))
 
 
+def _widen(v, direction: int):
+    """Move an integral sketch bound outward by its double rounding error:
+    the sketch computes in double, so a 64-bit value can come back up to half
+    a unit in the last place (|v| / 2^53) away from the data value it stands for."""
+    if v is None or not isinstance(v, int) or isinstance(v, bool):
+        return v
+    return v + direction * ((abs(v) >> 52) + 1)
+
+
 def exact_ranks(df: DataFrame, group_col: str, value_col: str,
                 wanted: dict, tie_col: str | None = None,
                 max_band: int = 200_000) -> dict:
@@ -62,7 +71,7 @@ def exact_ranks(df: DataFrame, group_col: str, value_col: str,
                     lo = None
                 if k / n + delta >= 1:
                     hi = None
-                bands[(g, k)] = (lo, hi)
+                bands[(g, k)] = (_widen(lo, -1), _widen(hi, 1))
 
         def in_band(lo, hi):
             c = F.lit(True)

@@ -26,6 +26,8 @@ def fit_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_ordinal(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
                    version: str = DEFAULT_VERSION) -> DataFrame:
+    """Cleaned categories of current listings replaced by a stored version's codes (-1
+    when the value is not in its vocabulary)."""
     stored = load_version(spark, source_dir, name, version)
     enc = E.encode_ordinal(clean_current(spark, source_dir), stored.vocab, CATEGORICAL,
                            sizes=stored.vocab_sizes)
@@ -34,6 +36,8 @@ def encode_ordinal(spark: SparkSession, source_dir: str, name: str = DEFAULT_MOD
 
 def assemble_features(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
                       version: str = DEFAULT_VERSION) -> DataFrame:
+    """Each current listing's float32 feature vector for a stored version: nine codes,
+    then year, car_age and odometer filled from the version's fill values."""
     stored = load_version(spark, source_dir, name, version)
     asm = assemble_for(clean_current(spark, source_dir), stored)
     return asm.select("listing_id", "features", F.col("price").alias("label"))
@@ -41,6 +45,8 @@ def assemble_features(spark: SparkSession, source_dir: str, name: str = DEFAULT_
 
 def validate_features(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
                       version: str = DEFAULT_VERSION) -> DataFrame:
+    """Per vector position: nulls, NaN, infinities and unseen codes in a version's
+    assembled vectors, checked before training or scoring."""
     stored = load_version(spark, source_dir, name, version)
     asm = assemble_for(clean_current(spark, source_dir), stored)
     return E.feature_checks(asm, stored.model.positions)
@@ -73,10 +79,14 @@ def split_labelled(spark: SparkSession, source_dir: str, test_size: float = 0.2,
 
 def split_train_test(spark: SparkSession, source_dir: str, test_size: float = 0.2,
                      seed: int = 42) -> DataFrame:
+    """Seeded, exact-size train/test assignment of labelled current listings that does
+    not depend on how the rows are partitioned."""
     return split_labelled(spark, source_dir, test_size, seed).select("listing_id", "split")
 
 
 def sample_rows(spark: SparkSession, source_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    """A seeded sample of n test rows without replacement (a bounded top-n by salted
+    hash), the explanation workload."""
     test = split_labelled(spark, source_dir, seed=seed).where(F.col("split") == "test")
     return S.sample_exact(test.select("listing_id"), "listing_id", n, seed)
 

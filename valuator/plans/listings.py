@@ -67,14 +67,20 @@ def labelled_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: nulls, sentinel spellings, padded and upper-case text and
+    unparseable numbers, to see which cleaning rules the data needs."""
     return L.quality_report(raw_listings(spark, source_dir))
 
 
 def dedupe_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing_id: raw rows, exact repeats and superseded versions, and which row
+    the latest-version upsert keeps."""
     return L.dedupe_report(raw_listings(spark, source_dir))
 
 
 def late_listings(spark: SparkSession, source_dir: str, max_delay_days: float = 7.0) -> DataFrame:
+    """Listings ingested long after they were posted, which an incremental load keyed on
+    posting time would miss."""
     return L.late_arrivals(raw_listings(spark, source_dir), max_delay_days * 24.0)
 
 

@@ -35,6 +35,8 @@ def smoke_check(spark: SparkSession, source_dir: str, name: str, version: str,
 
 def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0.75,
                          max_mape: float = 60.0, output_dir: str | None = None) -> DataFrame:
+    """For each model name, gate the highest version on its stored metrics and promote
+    it to champion when it passes."""
     versions = table(spark, source_dir, "model_versions")
     metrics = table(spark, source_dir, "run_metrics")
     events = table(spark, source_dir, "alias_events")

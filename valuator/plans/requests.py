@@ -34,12 +34,15 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decode_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoring-request payloads as typed feature rows bound by column name, one row per
+    payload data row."""
     rows = decoded_rows(validated_requests(_requests(spark, source_dir)))
     return Q.bind_features(rows).select("request_id", "row_index", *CATEGORICAL,
                                         "year", "car_age", "odometer")
 
 
 def request_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every request that cannot be scored, with the first reason it fails."""
     v = validated_requests(_requests(spark, source_dir))
     return v.where(F.col("error").isNotNull()).select("request_id", "endpoint", "error")
 
@@ -57,11 +60,15 @@ def signature_inputs(spark: SparkSession, source_dir: str, name: str = DEFAULT_M
 
 def enforce_signature(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
                       version: str = DEFAULT_VERSION) -> DataFrame:
+    """Decoded request rows whose required inputs are null or not of the type the model
+    signature declares."""
     rows = decoded_rows(validated_requests(_requests(spark, source_dir)))
     return Q.signature_problems(rows, signature_inputs(spark, source_dir, name, version))
 
 
 def request_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, rows and redeliveries per endpoint and outcome, to monitor clients
+    sending bad payloads."""
     v = validated_requests(_requests(spark, source_dir))
     outcome = F.coalesce(F.col("error"), F.lit("ok"))
     n_rows = F.when(F.col("error").isNull(), F.size("_data")).otherwise(F.lit(0))
@@ -113,6 +120,8 @@ def score_request_rows(spark: SparkSession, source_dir: str, rows: DataFrame,
 
 def score_requests_batch(spark: SparkSession, source_dir: str,
                          endpoint_versions: dict | None = None) -> DataFrame:
+    """The stored request log scored in one batch: the same rows the streaming scorer
+    writes, for replay and audit."""
     rows = decoded_rows(validated_requests(_requests(spark, source_dir)))
     return score_request_rows(spark, source_dir, rows, endpoint_versions).select(*SCORED_COLUMNS)
 
@@ -134,6 +143,7 @@ def responses(valid: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def request_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The JSON response of each valid request: its predictions in data-row order."""
     v = validated_requests(_requests(spark, source_dir))
     valid = v.where(F.col("error").isNull())
     scored = score_request_rows(spark, source_dir, Q.explode_rows(valid))
