@@ -56,48 +56,65 @@ def _is_numeric_variant(x: Column) -> Column:
     return F.schema_of_variant(x).rlike(_NUMERIC_VARIANT)
 
 
-def variant_text(x: Column) -> Column:
-    """A value as text: strings as sent, other JSON values as their JSON text."""
+def explode_rows(valid: DataFrame, keep=("request_id", "endpoint", "sent_at")) -> DataFrame:
+    """One row per data row of each valid request, with `row_index` from 0.
+
+    Requests with an error explode a null list and yield no rows.  This is a
+    projection, not a filter, so the optimizer has nothing to push below the
+    payload parse and each payload is parsed once.
+    """
+    keep = [c for c in keep if c in valid.columns]
+    data = F.col("_data")
+    if "error" in valid.columns:
+        data = F.when(F.col("error").isNull(), data)
+    return valid.select(*keep, "_cols", F.posexplode(data).alias("row_index", "_row"))
+
+
+def _staged(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Each feature's raw variant value and its JSON kind as columns, looked up
+    once per data row; the typed values are derived from these columns."""
+    vals = {f"_raw_{c}": _value(c) for c in FEATURES}
+    staged = rows.select(*keep, "row_index", *[v.alias(k) for k, v in vals.items()])
+    return staged.withColumns({f"_kind_{c}": F.schema_of_variant(F.col(f"_raw_{c}")) for c in FEATURES})
+
+
+def _text(c: str) -> Column:
+    x, kind = F.col(f"_raw_{c}"), F.col(f"_kind_{c}")
     return (F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
-            .when(F.schema_of_variant(x) == "STRING", x.cast("string"))
+            .when(kind == "STRING", x.cast("string"))
             .otherwise(F.to_json(x)))
 
 
-def variant_number(x: Column) -> Column:
-    """JSON numbers and numeric strings as double; anything else null."""
+def _number(c: str) -> Column:
+    x, kind = F.col(f"_raw_{c}"), F.col(f"_kind_{c}")
     return (F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("double"))
-            .when(_is_numeric_variant(x), F.try_variant_get(x, "$", "double"))
-            .when(F.schema_of_variant(x) == "STRING", parse_number(x.cast("string"))))
-
-
-def explode_rows(valid: DataFrame, keep=("request_id", "endpoint", "sent_at")) -> DataFrame:
-    """One row per data row of each valid request, with `row_index` from 0."""
-    keep = [c for c in keep if c in valid.columns]
-    return valid.select(*keep, "_cols",
-                        F.posexplode("_data").alias("row_index", "_row"))
+            .when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(x, "$", "double"))
+            .when(kind == "STRING", parse_number(x.cast("string"))))
 
 
 def bind_features(rows: DataFrame, keep=("request_id", "endpoint", "sent_at")) -> DataFrame:
     """Typed features bound by name: categories as text, year/car_age truncated to
     bigint, odometer as double."""
     keep = [c for c in keep if c in rows.columns]
-    cats = [variant_text(_value(c)).alias(c) for c in CATEGORICAL]
-    nums = [truncate_long(variant_number(_value("year"))).alias("year"),
-            truncate_long(variant_number(_value("car_age"))).alias("car_age"),
-            variant_number(_value("odometer")).alias("odometer")]
-    return rows.select(*keep, F.col("row_index").cast("int").alias("row_index"), *cats, *nums)
+    staged = _staged(rows, keep)
+    numbers = staged.select(*keep, "row_index", *[_text(c).alias(c) for c in CATEGORICAL],
+                            *[_number(c).alias(c) for c in NUMERIC])
+    return numbers.select(*keep, F.col("row_index").cast("int").alias("row_index"), *CATEGORICAL,
+                          truncate_long("year").alias("year"), truncate_long("car_age").alias("car_age"),
+                          "odometer")
 
 
 def bind_for_scoring(rows: DataFrame, keep=("request_id", "endpoint", "sent_at")) -> DataFrame:
     """Features for scoring: categories as text; numbers as double, year truncated."""
     keep = [c for c in keep if c in rows.columns]
-    cats = [variant_text(_value(c)).alias(c) for c in CATEGORICAL]
-    year = variant_number(_value("year"))
+    staged = _staged(rows, keep)
+    numbers = staged.select(*keep, "row_index", *[_text(c).alias(c) for c in CATEGORICAL],
+                            *[_number(c).alias(c) for c in NUMERIC])
+    year = F.col("year")
     truncated = year - year % F.lit(1.0)
-    nums = [F.when(F.abs(year) == F.lit(float("inf")), year).otherwise(truncated).alias("year"),
-            variant_number(_value("car_age")).alias("car_age"),
-            variant_number(_value("odometer")).alias("odometer")]
-    return rows.select(*keep, F.col("row_index").cast("int").alias("row_index"), *cats, *nums)
+    return numbers.select(*keep, F.col("row_index").cast("int").alias("row_index"), *CATEGORICAL,
+                          F.when(F.abs(year) == F.lit(float("inf")), year).otherwise(truncated).alias("year"),
+                          "car_age", "odometer")
 
 
 def signature_problems(rows: DataFrame, inputs: list[tuple[str, str]]) -> DataFrame:

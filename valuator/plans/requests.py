@@ -26,7 +26,8 @@ def validated_requests(requests: DataFrame) -> DataFrame:
 
 
 def decoded_rows(validated: DataFrame) -> DataFrame:
-    return Q.explode_rows(validated.where(F.col("error").isNull()))
+    """One row per data row of the valid requests (invalid ones explode to nothing)."""
+    return Q.explode_rows(validated)
 
 
 def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,9 +146,8 @@ def responses(valid: DataFrame, scored: DataFrame) -> DataFrame:
 def request_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The JSON response of each valid request: its predictions in data-row order."""
     v = validated_requests(_requests(spark, source_dir))
-    valid = v.where(F.col("error").isNull())
-    scored = score_request_rows(spark, source_dir, Q.explode_rows(valid))
-    return responses(valid, scored)
+    scored = score_request_rows(spark, source_dir, Q.explode_rows(v))
+    return responses(v.where(F.col("error").isNull()), scored)
 
 
 def request_category_drift(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
