@@ -171,3 +171,35 @@ def request_category_drift(spark: SparkSession, source_dir: str, name: str = DEF
             .select("endpoint", "feature", F.col("n_rows").cast("bigint"),
                     F.col("n_unseen").cast("bigint"),
                     (F.col("n_unseen") / F.col("n_rows")).alias("share")))
+
+
+# The scoring stream drops redelivered copies within this delay of arrival
+# (its watermark); requests arriving later than that after sending are the ones
+# whose copies it can no longer recognise.
+LATENESS_SECONDS = 24 * 3600
+
+
+def request_latency_report(spark: SparkSession, source_dir: str,
+                           lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Delay from sending to arrival per endpoint and UTC hour of sending: count,
+    mean and largest delay, and how many requests arrived later than the
+    stream's deduplication delay, to check the watermark against real traffic.
+
+    Redelivered copies are whole-row repeats, so distinct rows are requests; the
+    per-hour aggregate combines map-side, so a dominant endpoint costs no skew.
+    """
+    reqs = _requests(spark, source_dir).select("request_id", "endpoint", "sent_at", "received_at") \
+        .distinct()
+    sent = F.unix_micros("sent_at")
+    delay = (F.unix_micros("received_at") - sent) / F.lit(1e6)
+    hour_start = F.floor(sent / F.lit(3_600_000_000))
+    return (reqs.select("endpoint",
+                        F.date_from_unix_date(F.floor(hour_start / F.lit(24)).cast("int")).alias("day"),
+                        F.pmod(hour_start, F.lit(24)).cast("int").alias("hour"),
+                        delay.alias("delay_s"))
+            .groupBy("endpoint", "day", "hour")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.avg("delay_s").alias("mean_delay_s"),
+                 F.max("delay_s").alias("max_delay_s"),
+                 F.count_if(F.col("delay_s") > F.lit(float(lateness_seconds))).alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_requests")))
