@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _accuracy(n: int, max_band: int) -> int:
@@ -40,7 +41,18 @@ def exact_ranks(df: DataFrame, group_col: str, value_col: str,
     wanted = {g: sorted(set(ks)) for g, ks in wanted.items() if ks}
     if not wanted:
         return {}
-    src = df.where(F.col(value_col).isNotNull())
+    cols = [group_col, value_col] + ([tie_col] if tie_col else [])
+    # The selection scans its input several times; keep the narrow projection
+    # it needs (spilling to disk when large) instead of recomputing upstream.
+    src = df.where(F.col(value_col).isNotNull()).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _select_ranks(src, group_col, value_col, wanted, tie_col, max_band)
+    finally:
+        src.unpersist()
+
+
+def _select_ranks(src: DataFrame, group_col: str, value_col: str, wanted: dict,
+                  tie_col: str | None, max_band: int) -> dict:
     n_by_group = {r[0]: r[1] for r in src.where(F.col(group_col).isin(list(wanted)))
                   .groupBy(group_col).count().collect()}
     out = {}
