@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuator.sources.tables import shared_dir
 from valuator.spec import CARS, FeatureSpec
 
 # A feature's vocabulary is broadcast to every task when its estimated size
@@ -20,18 +21,51 @@ BROADCAST_VOCAB_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 48
 
 
-def fit_vocabulary(df: DataFrame, cols=CARS.categorical) -> DataFrame:
+# Vocabularies of at most this many values per feature are numbered in one
+# window partition per feature.  Larger ones are numbered by a range-partitioned
+# rank, with at most about RANK_SLICE_VALUES values per task.
+SINGLE_TASK_VOCAB = 1_000_000
+RANK_SLICE_VALUES = 500_000
+
+
+def fit_vocabulary(df: DataFrame, cols=CARS.categorical,
+                   single_task_limit: int = SINGLE_TASK_VOCAB,
+                   slice_values: int = RANK_SLICE_VALUES) -> DataFrame:
     """Number each column's distinct values in sorted order from 0.
 
-    The window is partitioned by feature, and each partition holds only the
-    distinct values of one feature (the vocabulary), never the input rows.
+    The distinct (feature, value) pairs are written once to the checkpoint
+    folder; they are the vocabulary, never the input rows.  When every feature
+    has at most `single_task_limit` values, a window partitioned by feature
+    numbers them.  Otherwise the pairs are range-partitioned by
+    (feature, value), each slice is numbered locally, and every slice adds the
+    count of the same feature's values in the slices before it, so no task
+    holds more than one slice however large a vocabulary grows.
     """
+    shared_dir(df.sparkSession)
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols
-    ])).alias("x")).select("x.feature", "x.value").distinct()
+    ])).alias("x")).select("x.feature", "x.value").distinct() \
+        .withColumn("_b", F.col("value").cast("binary")).checkpoint()
     # Binary order of UTF-8 equals code-point order.
-    w = Window.partitionBy("feature").orderBy(F.col("value").cast("binary"))
-    return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    sizes = {r[0]: r[1] for r in long.groupBy("feature").count().collect()}
+    if max(sizes.values(), default=0) <= single_task_limit:
+        w = Window.partitionBy("feature").orderBy("_b")
+        return long.select("feature", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    n_slices = max(1, -(-sum(sizes.values()) // max(1, slice_values)))
+    parts = (long.repartitionByRange(n_slices, "feature", "_b")
+             .withColumn("_slice", F.spark_partition_id()).checkpoint())
+    counts = sorted((r["_slice"], r["feature"], r["count"])
+                    for r in parts.groupBy("_slice", "feature").count().collect())
+    running, offsets = {}, []
+    for slice_id, feature, n in counts:
+        offsets.append((slice_id, feature, running.get(feature, 0)))
+        running[feature] = running.get(feature, 0) + n
+    # One row per (slice, feature): bounded by the slice count times the features.
+    off = long.sparkSession.createDataFrame(offsets, "_slice int, feature string, _off bigint")
+    w = Window.partitionBy("_slice", "feature").orderBy("_b")
+    return (parts.join(F.broadcast(off), ["_slice", "feature"])
+            .select("feature", "value",
+                    (F.col("_off") + F.row_number().over(w) - 1).cast("int").alias("code")))
 
 
 def vocab_sizes(vocab: DataFrame) -> dict:
