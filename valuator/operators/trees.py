@@ -57,55 +57,48 @@ def _bad_number(x) -> bool:
     return x is None or x != x
 
 
-def _check_tree(tid, nodes, index) -> None:
-    """Refuse a tree that would route rows to an undefined place: a split
-    without threshold or children, a child that does not exist, a leaf without
-    value, or a node listed twice with different content."""
-    by_id = {}
-    for n in nodes:
-        if n["node_id"] in by_id and by_id[n["node_id"]] != n:
-            raise ValueError(f"tree {tid}: node {n['node_id']} is stored twice with different content")
-        by_id[n["node_id"]] = n
-    if 0 not in by_id:
-        raise ValueError(f"tree {tid}: no root node")
-    for i, n in by_id.items():
-        if n["feature"] is not None:
-            if n["feature"] not in index:
-                raise ValueError(f"tree {tid}: node {i} splits on unknown feature {n['feature']!r}")
-            if _bad_number(n["threshold"]):
-                raise ValueError(f"tree {tid}: node {i} has no threshold")
-            for side in ("left_child", "right_child"):
-                if n[side] is None or n[side] not in by_id:
-                    raise ValueError(f"tree {tid}: node {i} has no valid {side}")
-        elif _bad_number(n["value"]):
-            raise ValueError(f"tree {tid}: leaf {i} has no value")
-
-
 def _trees_from_rows(rows, features) -> dict:
+    """Node records -> per-tree arrays, reading defects as a SQL walk would.
+
+    A row goes left when its value is missing or `value <= threshold`.  A split
+    whose threshold is null compares as unknown, so present values go right
+    (stored as a NaN threshold).  A null leaf value adds nothing, as `sum`
+    skips nulls.  A walk that reaches a missing node, a missing child or a
+    feature the version does not declare stops and adds nothing for that tree
+    (an extra leaf worth 0 with zero cover).  `check_tree_nodes` reports all
+    of these.
+    """
     index = {f: i for i, f in enumerate(features)}
     by_tree: dict = {}
     for r in rows:
         by_tree.setdefault(r["tree_id"], []).append(r)
     trees = {}
     for tid, nodes in sorted(by_tree.items()):
-        _check_tree(tid, nodes, index)
-        size = max(n["node_id"] for n in nodes) + 1
+        by_id = {}
+        for n in nodes:
+            if n["node_id"] in by_id and by_id[n["node_id"]] != n:
+                raise ValueError(f"tree {tid}: node {n['node_id']} is stored twice with different content")
+            by_id[n["node_id"]] = n
+        size = max(by_id) + 2
+        dead = size - 1
         feat = np.full(size, -1, dtype=np.int64)
         thr = np.zeros(size)
-        left = np.full(size, -1, dtype=np.int64)
-        right = np.full(size, -1, dtype=np.int64)
+        left = np.full(size, dead, dtype=np.int64)
+        right = np.full(size, dead, dtype=np.int64)
         value = np.zeros(size)
         cover = np.zeros(size)
-        for n in nodes:
-            i = n["node_id"]
+        for i, n in by_id.items():
+            if i < 0:
+                continue
+            cover[i] = n["cover"] if n["cover"] is not None else 0.0
             if n["feature"] is not None:
-                feat[i] = index[n["feature"]]
-                thr[i] = n["threshold"]
-                left[i] = n["left_child"]
-                right[i] = n["right_child"]
+                if n["feature"] in index:
+                    feat[i] = index[n["feature"]]
+                    thr[i] = np.nan if _bad_number(n["threshold"]) else n["threshold"]
+                    left[i] = n["left_child"] if n["left_child"] in by_id and n["left_child"] >= 0 else dead
+                    right[i] = n["right_child"] if n["right_child"] in by_id and n["right_child"] >= 0 else dead
             else:
-                value[i] = n["value"] if n["value"] is not None else np.nan
-            cover[i] = n["cover"] if n["cover"] is not None else 0.0
+                value[i] = n["value"] if n["value"] is not None else 0.0
         trees[tid] = {"feat": feat, "thr": thr, "left": left, "right": right,
                       "value": value, "cover": cover}
     return trees
@@ -146,17 +139,23 @@ def ensemble_from_nodes(nodes: list[dict], features: list[str], base_score: floa
 # ---------------------------------------------------------------- expressions
 
 def _goes_right(x: Column, thr: float) -> Column:
-    # Spark orders NaN above every number, so NaN is excluded explicitly.
+    # Spark orders NaN above every number, so NaN is excluded explicitly; a
+    # missing threshold (NaN) sends every present value right.
+    if thr != thr:
+        return ~F.isnan(x)
     return (x > F.lit(float(thr))) & ~F.isnan(x)
 
 
-def _tree_expr(t: dict, inputs: list[Column], node: int = 0) -> Column:
+def _tree_expr(t: dict, inputs: list[Column], node: int = 0, depth: int = 0) -> Column:
+    if depth > len(t["feat"]):
+        # Child links that loop never reach a leaf: the walk adds nothing.
+        return F.lit(0.0)
     if t["feat"][node] < 0:
         return F.lit(float(t["value"][node]))
     x = inputs[int(t["feat"][node])]
     return F.when(_goes_right(x, t["thr"][node]),
-                  _tree_expr(t, inputs, int(t["right"][node]))) \
-        .otherwise(_tree_expr(t, inputs, int(t["left"][node])))
+                  _tree_expr(t, inputs, int(t["right"][node]), depth + 1)) \
+        .otherwise(_tree_expr(t, inputs, int(t["left"][node]), depth + 1))
 
 
 def tree_outputs(model: TreeEnsemble, inputs: list[Column]) -> list[tuple[int, Column]]:
@@ -189,7 +188,8 @@ def leaf_index(t: dict, X: np.ndarray) -> np.ndarray:
         if not inner.any():
             break
         x = X[rows, np.where(inner, f, 0)]
-        right = inner & (x > t["thr"][node]) & ~np.isnan(x)
+        t_node = t["thr"][node]
+        right = inner & ~np.isnan(x) & ((x > t_node) | np.isnan(t_node))
         node = np.where(inner, np.where(right, t["right"][node], t["left"][node]), node)
     return node
 
