@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuator.sources.tables import shared_dir
-from valuator.spec import CARS, FeatureSpec
+from valuator.spec import CARS
 
 # A feature's vocabulary is broadcast to every task when its estimated size
 # (value bytes plus a fixed per-row overhead) is at most this many bytes.
