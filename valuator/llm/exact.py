@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 from valuator.llm.common import SPACE, stored, text_of
 from valuator.sources.tables import read_table
 
-#: Groups of one step are sent to every executor up to this many bytes; beyond it both sides are shuffled.
-BROADCAST_BYTES = 16 << 20
-
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     digit: int = 256, growth: int = 8) -> DataFrame:
+                     digit: int = 256, growth: int = 16) -> DataFrame:
     """Group documents whose texts are equal once white space is normalised.
 
     Every run of ASCII white space counts as one space; a null text is empty.
     The first digit has `digit` bytes, each further one `growth` times as many,
-    so even a text of a gigabyte takes nine steps.  Returns one row per input row:
+    so even a text of a gigabyte takes seven steps.  Returns one row per input row:
     `doc_id`, `text` digest `text_sha256` (for the reader; it takes no part in the
     grouping), `keep_id` (smallest id of the group), `group_size` and `kept`.
     A row without an id joins its group but is kept only if no row there has one;
@@ -50,19 +47,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _split(rows: DataFrame, digit: int) -> DataFrame:
     """Split every group by its next `digit` bytes; `rest` stays null where a row is settled."""
-    head = rows.withColumn("head", F.substring("rest", 1, digit))
+    head = rows.withColumn("head", F.substring("rest", 1, digit)).withColumn("rest", F.expr(f"substring(rest, {digit + 1})"))
     groups = stored(head.groupBy("label", "head")
                     .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
                     .where("n > 1")
                     .withColumn("next", F.monotonically_increasing_id()), "radix-groups")
-    if groups.count() * min(digit, 1 << 20) <= BROADCAST_BYTES:
-        groups = F.broadcast(groups)
     goes_on = F.col("n").isNotNull() & (F.length("head") == digit)
     return stored(head.join(groups, ["label", "head"], "left").select(
         "doc_id", "text_sha256", F.col("next").alias("label"),
         F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        F.when(goes_on, F.expr(f"substring(rest, {digit + 1})")).alias("rest")), "radix-rows")
+        F.when(goes_on, F.col("rest")).alias("rest")), "radix-rows")
 
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
