@@ -17,7 +17,8 @@ def components(pairs: DataFrame) -> DataFrame:
     joins over pairs; no node's neighbours are gathered in one place.  Nodes that
     are their own root may be missing from the result.
     """
-    stars = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    stars = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(),
+                   "links")
     before = None
     while True:
         stars = stored(_small_star(_large_star(stars)), "stars")
