@@ -14,8 +14,9 @@ from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuator.llm.common import WORD, stored, text_of
 from valuator.sources.tables import read_table
@@ -120,7 +121,7 @@ def _taken(max_repeats: int) -> Column:
     return (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("before")))).cast("long")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
     """The start of each text up to the end of its word number `counts`."""
     return pd.Series([_cut(t, n) for t, n in zip(texts, counts)], dtype="object")

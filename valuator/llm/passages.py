@@ -10,19 +10,21 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuator.llm.common import stored, text_of
 from valuator.sources.tables import read_table
 
-#: A boundary follows one in so many lines.
-CHUNK_LINES = 3
+#: A boundary follows one in so many lines, on average.
+CHUNK_LINES = 2
 #: A line with so many words is a passage and a chunk of its own.
 LONG_LINE_WORDS = 50
 #: Shorter repeated chunks stay: they meet by chance.
 MIN_WORDS = 20
 BROADCAST_ROWS = 500_000
 _MASK = (1 << 64) - 1
-_CHUNKS = "array<struct<number int, hash long, part string>>"
+_PASSAGE = T.StructType([T.StructField("number", T.IntegerType()), T.StructField("hash", T.LongType())])
+_PART = T.StructType([*_PASSAGE.fields, T.StructField("part", T.StringType())])
 
 
 def line_chunks(text: str) -> list[str]:
@@ -58,12 +60,12 @@ def _hash(chunk: str) -> int:
     return xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63)
 
 
-@F.pandas_udf("array<struct<number int, hash long>>")
+@F.pandas_udf(T.ArrayType(_PASSAGE))
 def _passages(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: [(i, _hash(c)) for i, c in enumerate(line_chunks(t)) if _counts(c)])
 
 
-@F.pandas_udf(_CHUNKS)
+@F.pandas_udf(T.ArrayType(_PART))
 def _parts(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     def of(text, wanted):
         chunks = line_chunks(text)
@@ -71,7 +73,7 @@ def _parts(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series([of(t, n) for t, n in zip(texts, numbers)])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     def cut(text, gone):
         gone = set(gone)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 
 import pandas as pd
 import regex
@@ -51,11 +52,14 @@ class MergeAutomaton:
         self.born: dict[int, int] = dict.fromkeys(self.ids.values(), 0)
         self.parts: dict[int, tuple[int, int]] = {}
         self.removed: dict[tuple[int, int], int] = {}
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}
         for time, (u, v) in enumerate(merges, 1):
             self._add_gadget(ids[u], ids[v], ids[u + v], u + v, time)
         self.length = {i: len(t) for t, i in self.ids.items()}
-        self.tails = {t[i:]: -1 for t in self.ids for i in range(len(t))} | self.ids
+        self.heads: dict[bytes, int] = {}
+        for head in sorted({t[:i] for t in self.ids for i in range(1, len(t) + 1)}):
+            self.heads[head] = self.ids[head] if head in self.ids else self.heads[head[:-1]]
+        self.shorter = {i: self.heads.get(t[:-1], -1) for t, i in self.ids.items()}
 
     def _add_gadget(self, u: int, v: int, joined: int, label: bytes, time: int) -> None:
         if joined in self.born:
@@ -81,34 +85,43 @@ class MergeAutomaton:
         """`_arc`, kept in the transition table."""
         if len(self.table) >= REMEMBERED:
             self.table.clear()
-        known = self.table[x, y] = self._arc(x, y)
+        known = self.table[x << 32 | y] = self._arc(x, y)
         return known
 
     def encode(self, word: bytes) -> list[int]:
         """The labels on the automaton's only path that spells `word`.
 
-        Exactly one label can end the path of each prefix; it is looked for from
-        short to long, as far as some label ends in those bytes.
+        Tries the longest label first and steps back where no arc leads on.  Only one path
+        reaches any place in the word, so a place that led nowhere is not tried again.
         """
-        last, tails, table = [-1], self.tails, self.table
-        for end in range(1, len(word) + 1):
-            start = end
-            while True:
-                start -= 1
-                token = tails[word[start:end]]
-                if token >= 0:
-                    if not start:
+        heads, table, length, end = self.heads.get, self.table.get, self.length, len(word)
+        path: list[int] = []
+        dead, at, state, token = set(), 0, -1, -1
+        while at < end:
+            if token < 0:
+                stop = at + 1
+                longer = heads(word[at:stop])
+                while longer is not None:
+                    token = longer
+                    stop += 1
+                    longer = heads(word[at:stop]) if stop <= end else None
+            while token >= 0:
+                if state < 0 or (arc := table(state << 32 | token)) or arc is None and self.follows(state, token):
+                    if at + length[token] not in dead:
                         break
-                    state = last[start]
-                    arc = table.get((state, token))
-                    if arc or arc is None and self.follows(state, token):
-                        break
-            last.append(token)
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= self.length[last[end]]
-        return path[::-1]
+                token = self.shorter[token]
+            if token >= 0:
+                path.append(token)
+                at += length[token]
+                state, token = token, -1
+            else:
+                while token < 0:
+                    dead.add(at)
+                    last = path.pop()
+                    at -= length[last]
+                    token = self.shorter[last]
+                state = path[-1] if path else -1
+        return path
 
 
 def _vocabulary(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -130,24 +143,41 @@ class Encoder:
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")").split
         self.words = regex.compile(PRE_TOKEN).findall
         self.known: dict[str, bytes] = {}
+        self.blank: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        if len(self.known) >= REMEMBERED:
+    def _unit(self, unit: str) -> bytes:
+        """Encode words that no table knows yet."""
+        if len(self.known) + len(self.blank) >= REMEMBERED:
             self.known.clear()
-        packed = self.known[word] = b"".join(i.to_bytes(4, "little") for i in self.automaton.encode(word.encode()))
+            self.blank.clear()
+        words = self.words(unit)
+        if len(words) > 1:
+            packed = b"".join([self.known.get(w) or self.blank.get(w) or self._unit(w) for w in words])
+        else:
+            tokens = self.automaton.encode(unit.encode())
+            packed = struct.pack(f"<{len(tokens)}I", *tokens)
+        (self.blank if unit.isspace() else self.known)[unit] = packed
+        return packed
+
+    def _pieces(self, text: str) -> list[bytes]:
+        """Encoded parts of a text, which is cut before every single space.
+
+        Words end there at the latest.  Only longer white space splits in a way that depends
+        on what follows it; a part that is all white space shows that the text has some.
+        """
+        first, *others = text.split(" ")
+        units = [first, *map(" ".__add__, others)]
+        packed = list(map(self.known.get, units))
+        if None in packed:
+            if any(u.isspace() for p, u in zip(packed, units) if p is None):
+                return [self.known.get(w) or self.blank.get(w) or self._unit(w) for w in self.words(text)]
+            packed = [self._unit(u) if p is None else p for p, u in zip(packed, units)]
         return packed
 
     def encode(self, text: str) -> bytes:
         out: list[bytes] = []
         for piece in self.split_added(text) if self.added else [text]:
-            if piece in self.added:
-                out.append(self.added[piece])
-                continue
-            words = self.words(piece)
-            packed = list(map(self.known.get, words))
-            if None in packed:
-                packed = [p or self._word(w) for p, w in zip(packed, words)]
-            out += packed
+            out += [self.added[piece]] if piece in self.added else self._pieces(piece)
         return b"".join(out)
 
 

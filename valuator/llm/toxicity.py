@@ -190,6 +190,18 @@ def choose_stems(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_clean:
     return sorted(chosen)
 
 
+def term_weights(uses: np.ndarray, n_toxic: int, n_clean: int) -> list[float]:
+    """Log odds of each term; `uses` has its documents among the clean and the toxic ones.
+
+    A misspelling too rare to judge has half the weight of its stem.
+    """
+    weights = [max(0.0, log_odds(t, c, n_toxic, n_clean)) for c, t in uses.T]
+    for i in range(1, len(weights), 2):
+        if uses[:, i].sum() < 3:
+            weights[i] = weights[i - 1] / 2
+    return weights
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression, the constant first, by Newton's method."""
     x = np.column_stack((np.ones(len(x)), x))
@@ -239,7 +251,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     for toxic, hits in seen:
         for term in set(hits.terms):
             uses[toxic, term] += 1
-    weights = [max(0.0, log_odds(t, c, n_toxic, n_clean)) if t >= 2 else 0.0 for c, t in uses.T]
+    weights = term_weights(uses, n_toxic, n_clean)
     x = np.array([features(h, weights) for _, h in seen])
     return ToxicityModel(chosen, weights, fit_logistic(x, np.array([t for t, _ in seen], float)).tolist())
 
