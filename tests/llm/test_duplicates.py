@@ -71,6 +71,11 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     texts = [f"{own[2 * i]}\n{passage}\n{single}\n{own[2 * i + 1]}" for i in range(3)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: r.text for r in passages.without_repeated_passages(df).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        left = [c for c in passages.line_chunks(text) if c not in seen]
+        seen |= {c for c in left if passages.is_passage(c)}
+        assert out[i] == "\n".join(left)
     assert out[0] == texts[0]
     for i in (1, 2):
         assert single not in out[i] and len(out[i]) < len(texts[i]) - len(single) - len(passage) // 2

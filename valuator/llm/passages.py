@@ -20,7 +20,7 @@ CHUNK_LINES = 2
 #: A line with so many words is a passage and a chunk of its own.
 LONG_LINE_WORDS = 50
 #: Shorter repeated chunks stay: they meet by chance.
-MIN_WORDS = 20
+MIN_WORDS = 10
 BROADCAST_ROWS = 500_000
 _MASK = (1 << 64) - 1
 _PASSAGE = T.StructType([T.StructField("number", T.IntegerType()), T.StructField("hash", T.LongType())])
@@ -50,7 +50,7 @@ def line_chunks(text: str) -> list[str]:
     return chunks + ["\n".join(open_)] if open_ else chunks
 
 
-def _counts(chunk: str) -> bool:
+def is_passage(chunk: str) -> bool:
     """Whether a chunk is long enough to be a passage: several lines, or one long line."""
     words = len(chunk.split(None, LONG_LINE_WORDS))
     return words >= LONG_LINE_WORDS or words >= MIN_WORDS and "\n" in chunk
@@ -62,7 +62,7 @@ def _hash(chunk: str) -> int:
 
 @F.pandas_udf(T.ArrayType(_PASSAGE))
 def _passages(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: [(i, _hash(c)) for i, c in enumerate(line_chunks(t)) if _counts(c)])
+    return texts.map(lambda t: [(i, _hash(c)) for i, c in enumerate(line_chunks(t)) if is_passage(c)])
 
 
 @F.pandas_udf(T.ArrayType(_PART))
