@@ -1,12 +1,17 @@
-"""Comparing query results from two engines."""
+"""Finding the test tables, and comparing query results from two engines."""
 
 import math
+import os
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 
 
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _norm(v):
     if v is None:
         return None

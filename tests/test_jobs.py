@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from valuator.operators.boosting import BoostingParams
 from valuator.plans import ingest, listings, training
 

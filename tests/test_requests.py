@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from valuator.plans import requests as RP
 from valuator.spec import FEATURES
 from valuator.streaming import serve

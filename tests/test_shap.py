@@ -117,7 +117,7 @@ def test_stored_version_contributions_add_up(spark):
 
     from pyspark.sql import functions as F
 
-    from conftest import data_dir
+    from frames import data_dir
     from valuator.plans import explain, scoring
     src = data_dir("sf0.001")
     contrib = explain.shap_values(spark, src)

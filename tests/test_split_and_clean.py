@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from valuator.functions.text import clean_category, title_runs
 from valuator.operators import sampling as S
 from valuator.operators.ranks import exact_medians

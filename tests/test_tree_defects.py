@@ -37,17 +37,15 @@ def _walk(x):
 ROWS = [(-1.0, 0.0), (1.0, 1.0), (np.nan, np.nan), (0.0, np.inf), (np.inf, -np.inf)]
 
 
-def test_numpy_and_expression_scorers_agree_with_the_walk(spark):
+def test_scorer_agrees_with_the_walk(spark):
     model = TR.ensemble_from_nodes(_defective(), ["a", "b"], 100.0)
     X = np.array(ROWS)
     want = [_walk(x) for x in X]
     assert np.allclose(TR.predict_matrix(model, X), want)
     df = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(ROWS)],
                                "listing_id int, features array<float>")
-    for force in (False, True):
-        got = {r["listing_id"]: r["prediction"]
-               for r in TR.score_vectors(df, model, force_arrow=force).collect()}
-        assert [got[i] for i in range(len(ROWS))] == pytest.approx(want)
+    got = {r["listing_id"]: r["prediction"] for r in TR.score_vectors(df, model).collect()}
+    assert [got[i] for i in range(len(ROWS))] == pytest.approx(want)
 
 
 def test_contributions_still_add_up():

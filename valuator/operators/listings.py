@@ -119,15 +119,16 @@ def quality_report(raw: DataFrame, spec: FeatureSpec = CARS) -> DataFrame:
 def dedupe_report(raw: DataFrame, key: str = "listing_id") -> DataFrame:
     """Per listing with more than one raw row: repeats, versions and price change.
 
-    The table is hash-partitioned on the key once; every later grouping starts
-    with the key, so the three aggregation levels reuse that one shuffle.
+    Among rows ingested at one time, prices are those of the row that `current_listings` keeps.
+    Each level combines rows inside the tasks first, so a listing with very many
+    copies reaches the next one as a few counts.
     """
-    by_key = raw.repartition(key)
-    rows = by_key.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_mult"))
+    others = [c for c in raw.columns if c not in (key, "ingested_at")]
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_mult"))
     at_time = rows.groupBy(key, "ingested_at").agg(
         F.count(F.lit(1)).alias("_n_at"),
         F.sum("_mult").alias("_raw_at"),
-        F.max("price").alias("_p"),
+        F.max(F.struct(*others)).getField("price").alias("_p"),
     )
     per_key = at_time.groupBy(key).agg(
         F.sum("_raw_at").alias("n_rows"),

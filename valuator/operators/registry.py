@@ -22,7 +22,7 @@ MISSING_MAPE = 999.0
 def version_number(c="version"):
     """Integer value of version text, null when it is not an integer."""
     s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("long"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)"))
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:

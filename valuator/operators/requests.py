@@ -14,6 +14,7 @@ from valuator.functions.numbers import parse_number, truncate_long
 from valuator.spec import CATEGORICAL, FEATURES, NUMERIC
 
 ERROR_ORDER = ("malformed_json", "bad_shape", "duplicate_column", "missing_column", "row_length")
+_END = "end of payload"
 _NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -27,10 +28,16 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def with_validation(requests: DataFrame, features=FEATURES) -> DataFrame:
     """Add `_v` (parsed payload), `_cols`, `_data` and `error` (null when valid)."""
-    v = F.try_parse_json(F.col("payload"))
+    # The parser ignores what follows a complete value, so the payload is parsed as
+    # the first of two list elements: only a whole payload leaves the second in place.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]')))
+    whole = F.expr(f"try_variant_get(_both, '$[1]', 'string') = '{_END}'")
+    v = F.when(whole, F.expr("try_variant_get(_both, '$[0]', 'variant')"))
+    texts = F.from_json("payload", "dataframe_split struct<data array<array<string>>>")
     cols_v = F.expr("try_variant_get(_v, '$.dataframe_split.columns', 'array<variant>')")
     data_v = F.expr("try_variant_get(_v, '$.dataframe_split.data', 'array<variant>')")
-    df = requests.withColumn("_v", v).withColumns({"_cols_v": cols_v, "_data_v": data_v})
+    df = (requests.withColumn("_both", both).withColumn("_v", v).drop("_both")
+          .withColumns({"_cols_v": cols_v, "_data_v": data_v, "_texts": texts["dataframe_split"]["data"]}))
     shape_ok = (F.col("_cols_v").isNotNull() & F.col("_data_v").isNotNull()
                 & F.forall("_cols_v", lambda x: F.schema_of_variant(x) == "STRING")
                 & F.forall("_data_v", lambda r: F.schema_of_variant(r).startswith("ARRAY")))
@@ -67,22 +74,26 @@ def explode_rows(valid: DataFrame, keep=("request_id", "endpoint", "sent_at")) -
     data = F.col("_data")
     if "error" in valid.columns:
         data = F.when(F.col("error").isNull(), data)
-    return valid.select(*keep, "_cols", F.posexplode(data).alias("row_index", "_row"))
+    return valid.select(*keep, "_cols", "_texts", F.posexplode(data).alias("row_index", "_row")).withColumn(
+        "_texts", F.get("_texts", F.col("row_index")))
 
 
 def _staged(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Each feature's raw variant value and its JSON kind as columns, looked up
     once per data row; the typed values are derived from these columns."""
     vals = {f"_raw_{c}": _value(c) for c in FEATURES}
-    staged = rows.select(*keep, "row_index", *[v.alias(k) for k, v in vals.items()])
+    texts = {f"_text_{c}": F.element_at(F.col("_texts"), F.array_position(F.col("_cols"), F.lit(c)).cast("int"))
+             for c in CATEGORICAL}
+    staged = rows.select(*keep, "row_index", *[v.alias(k) for k, v in (vals | texts).items()])
     return staged.withColumns({f"_kind_{c}": F.schema_of_variant(F.col(f"_raw_{c}")) for c in FEATURES})
 
 
 def _text(c: str) -> Column:
+    """The text sent for a category; a value that is no string is kept as written."""
     x, kind = F.col(f"_raw_{c}"), F.col(f"_kind_{c}")
     return (F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
             .when(kind == "STRING", x.cast("string"))
-            .otherwise(F.to_json(x)))
+            .otherwise(F.coalesce(F.col(f"_text_{c}"), F.to_json(x))))
 
 
 def _number(c: str) -> Column:

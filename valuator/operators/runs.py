@@ -20,7 +20,7 @@ FLOAT_PARAMS = ("learning_rate", "subsample", "colsample_bytree", "min_child_wei
 
 def param_int(c):
     s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("long"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("long"))
 
 
 def param_double(c):
@@ -94,8 +94,8 @@ def run_hyperparameters(params: DataFrame) -> DataFrame:
     wide = p.groupBy("run_id").agg(*aggs)
     typed = wide.select(
         "run_id",
-        param_int("max_depth").cast("int").alias("max_depth"),
-        param_int("n_estimators").cast("int").alias("n_estimators"),
+        param_int("max_depth").try_cast("int").alias("max_depth"),
+        param_int("n_estimators").try_cast("int").alias("n_estimators"),
         param_int("train_size").alias("train_size"),
         param_int("test_size").alias("test_size"),
         *[param_double(k).alias(k) for k in FLOAT_PARAMS],

@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,6 @@ from pyspark.sql import types as T
 
 # Largest ensemble (in nodes) the driver will load.
 MAX_MODEL_NODES = 5_000_000
-# Largest ensemble compiled into a Spark expression.  Larger CASE trees exceed
-# the 64 KB method limit of generated code and would run interpreted, so they
-# use the vectorised Arrow scorer instead.
-MAX_EXPRESSION_NODES = 256
 
 
 @dataclass
@@ -136,46 +133,6 @@ def ensemble_from_nodes(nodes: list[dict], features: list[str], base_score: floa
                         trees=_trees_from_rows(nodes, features))
 
 
-# ---------------------------------------------------------------- expressions
-
-def _goes_right(x: Column, thr: float) -> Column:
-    # Spark orders NaN above every number, so NaN is excluded explicitly; a
-    # missing threshold (NaN) sends every present value right.
-    if thr != thr:
-        return ~F.isnan(x)
-    return (x > F.lit(float(thr))) & ~F.isnan(x)
-
-
-def _tree_expr(t: dict, inputs: list[Column], node: int = 0, depth: int = 0) -> Column:
-    if depth > len(t["feat"]):
-        # Child links that loop never reach a leaf: the walk adds nothing.
-        return F.lit(0.0)
-    if t["feat"][node] < 0:
-        return F.lit(float(t["value"][node]))
-    x = inputs[int(t["feat"][node])]
-    return F.when(_goes_right(x, t["thr"][node]),
-                  _tree_expr(t, inputs, int(t["right"][node]), depth + 1)) \
-        .otherwise(_tree_expr(t, inputs, int(t["left"][node]), depth + 1))
-
-
-def tree_outputs(model: TreeEnsemble, inputs: list[Column]) -> list[tuple[int, Column]]:
-    return [(tid, _tree_expr(t, inputs)) for tid, t in model.trees.items()]
-
-
-def prediction_expr(model: TreeEnsemble, inputs: list[Column],
-                    max_tree_id: int | None = None) -> Column:
-    """base_score + sum of reached leaves, as one Spark expression."""
-    total = F.lit(float(model.base_score))
-    for tid, e in tree_outputs(model, inputs):
-        if max_tree_id is None or tid <= max_tree_id:
-            total = total + e
-    return total
-
-
-def _vector_inputs(col: str, n: int) -> list[Column]:
-    return [F.col(col)[i] for i in range(n)]
-
-
 # ---------------------------------------------------------------- numpy path
 
 def leaf_index(t: dict, X: np.ndarray) -> np.ndarray:
@@ -212,23 +169,19 @@ def _features_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
 
 
 def score_vectors(df: DataFrame, model: TreeEnsemble, features_col: str = "features",
-                  out_col: str = "prediction", force_arrow: bool = False) -> DataFrame:
-    """Add the ensemble's prediction for a float32 feature-vector column."""
-    if model.n_nodes <= MAX_EXPRESSION_NODES and not force_arrow:
-        inputs = _vector_inputs(features_col, len(model.features))
-        return df.withColumn(out_col, prediction_expr(model, inputs))
+                  out_col: str = "prediction") -> DataFrame:
+    """Add the ensemble's prediction for a float32 feature-vector column.
+
+    Only the vectors go to Python; all other columns stay in the JVM.
+    """
     width = len(model.features)
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.DoubleType())])
 
-    def run(batches):
-        for b in batches:
-            X = _features_matrix(b, features_col, width)
-            pred = predict_matrix(model, X)
-            yield pa.RecordBatch.from_arrays(
-                list(b.columns) + [pa.array(pred, type=pa.float64())],
-                schema=b.schema.append(pa.field(out_col, pa.float64())))
+    @F.pandas_udf("double")
+    def predict(vectors: pd.Series) -> pd.Series:
+        matrix = np.array([np.asarray(v, dtype=np.float64) for v in vectors]).reshape(-1, width)
+        return pd.Series(predict_matrix(model, matrix), dtype="float64")
 
-    return df.mapInArrow(run, schema)
+    return df.withColumn(out_col, predict(features_col))
 
 
 # ---------------------------------------------------------------- node tables

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuator.functions.numbers import is_unparseable, parse_number
+from valuator.functions.numbers import is_unparseable, parse_int, parse_number
 from valuator.operators import listings as L
 from valuator.plans.common import raw_listings
 from valuator.sources.tables import new_output_dir
@@ -72,7 +72,7 @@ def upsert(spark: SparkSession, raw: DataFrame, target: str) -> int:
      .select(*TABLE_COLUMNS, "n_versions")
      .write.mode("overwrite").parquet(os.path.join(out, "table")))
 
-    year_bad = is_unparseable("year", parse_number("year"))
+    year_bad = is_unparseable("year", parse_int("year"))
     odo_bad = is_unparseable("odometer", parse_number("odometer"))
     (raw.agg(F.count(F.lit(1)).alias("n_raw"),
              F.count_if(year_bad).alias("n_unparseable_year"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def smoke_check(spark: SparkSession, source_dir: str, name: str, version: str,
     return bool(M.check_predictions(scored, "p").collect()[0]["passed"])
 
 
+def _written_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """`seq` of what earlier runs appended at `path`; nothing if there was none."""
+    try:
+        return spark.read.parquet(path).select("seq")
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "seq bigint")
+
+
 def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0.75,
                          max_mape: float = 60.0, output_dir: str | None = None) -> DataFrame:
     """For each model name, gate the highest version on its stored metrics and promote
@@ -62,7 +73,10 @@ def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0
               "passed boolean, promoted boolean, champion string")
 
     out = output_dir or new_output_dir(spark, "evaluate_and_promote")
-    next_seq = (events.select("seq").unionByName(tags.select("seq")).agg(F.max("seq")).collect()[0][0] or 0) + 1
+    used = events.select("seq").unionByName(tags.select("seq"))
+    for earlier in ("alias_events", "version_tags"):
+        used = used.unionByName(_written_numbers(spark, os.path.join(out, earlier)))
+    next_seq = (used.agg(F.max("seq")).collect()[0][0] or 0) + 1
     promoted = result.where("promoted").orderBy("name").collect()
     now = F.current_timestamp()
     ev, tg = [], []

@@ -8,11 +8,11 @@ per AS (
     FROM d GROUP BY listing_id
 ),
 last_p AS (
-    SELECT d.listing_id, count(*) AS n_last, max(price) AS p FROM d JOIN per USING (listing_id)
+    SELECT d.listing_id, count(*) AS n_last, first(price ORDER BY manufacturer DESC NULLS LAST, model DESC NULLS LAST, condition DESC NULLS LAST, fuel DESC NULLS LAST, transmission DESC NULLS LAST, drive DESC NULLS LAST, type DESC NULLS LAST, paint_color DESC NULLS LAST, state DESC NULLS LAST, year DESC NULLS LAST, car_age DESC NULLS LAST, odometer DESC NULLS LAST, price DESC NULLS LAST, posted_at DESC NULLS LAST) AS p FROM d JOIN per USING (listing_id)
     WHERE d.ingested_at = per.kept_ingested_at GROUP BY d.listing_id
 ),
 first_p AS (
-    SELECT d.listing_id, max(price) AS p FROM d JOIN per USING (listing_id)
+    SELECT d.listing_id, first(price ORDER BY manufacturer DESC NULLS LAST, model DESC NULLS LAST, condition DESC NULLS LAST, fuel DESC NULLS LAST, transmission DESC NULLS LAST, drive DESC NULLS LAST, type DESC NULLS LAST, paint_color DESC NULLS LAST, state DESC NULLS LAST, year DESC NULLS LAST, car_age DESC NULLS LAST, odometer DESC NULLS LAST, price DESC NULLS LAST, posted_at DESC NULLS LAST) AS p FROM d JOIN per USING (listing_id)
     WHERE d.ingested_at = per.first_ingested_at GROUP BY d.listing_id
 )
 SELECT r.listing_id, CAST(r.n_rows AS INTEGER) AS n_rows, CAST(per.n_distinct AS INTEGER) AS n_distinct,

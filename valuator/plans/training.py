@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from valuator.sources.tables import new_output_dir, shared_dir
 from valuator.spec import CATEGORICAL, NUMERIC, OUTPUT_NAME
 
 MODEL_NAME = "used_car_price"
+ROWS_PER_PARTITION = 50_000
 INPUT_TYPES = {"year": "bigint", "car_age": "bigint", "odometer": "double"}
 
 
@@ -74,12 +76,12 @@ def prepare(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed:
         medians[c] = float(med[c][0])
     vocab = E.fit_vocabulary(fit_rows, CATEGORICAL).checkpoint()
     enc = E.encode_ordinal(split, vocab, CATEGORICAL)
-    # Spread the prepared rows over every core before they are stored: each
-    # boosting round scans them once per tree level.
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    # The learner samples rows and bins by their place, so places depend on the
+    # data alone: partitions by row count, rows in them by key.
+    parts = labelled.count() // ROWS_PER_PARTITION + 1
     data = (E.assemble_features(enc, model_positions(), medians)
             .withColumn("label", F.col("price"))
-            .repartition(parts, "listing_id").checkpoint())
+            .repartition(parts, "listing_id").sortWithinPartitions("listing_id").checkpoint())
     counts = {r[0]: r[1] for r in data.groupBy("split").count().collect()}
     return Prepared(data, vocab, medians, counts.get("train", 0), counts.get("test", 0))
 
@@ -123,7 +125,7 @@ def train_price_model(spark: SparkSession, source_dir: str,
     """
     out = output_dir or new_output_dir(spark, "train_price_model")
     run_id = uuid.uuid4().hex
-    started = F.current_timestamp()
+    started = datetime.now(timezone.utc)
     prepared = prepare(spark, source_dir, test_size, seed)
     data = prepared.data.select("listing_id", "split", "features", "label")
     model = B.fit_gbt(data.where(F.col("split") == "train"), params)
@@ -155,8 +157,8 @@ def train_price_model(spark: SparkSession, source_dir: str,
     params_map = {**params.as_strings(), "train_size": str(prepared.n_train),
                   "test_size": str(prepared.n_test), "categorical": ",".join(CATEGORICAL),
                   "numeric": ",".join(NUMERIC), "output": OUTPUT_NAME}
-    (run.select("run_id", "experiment", started.alias("started_at"),
-                F.current_timestamp().alias("ended_at"),
+    (run.select("run_id", "experiment", F.lit(started).alias("started_at"),
+                F.lit(datetime.now(timezone.utc)).alias("ended_at"),
                 F.create_map(*[x for k, v in sorted(params_map.items()) for x in (F.lit(k), F.lit(v))])
                 .alias("params"),
                 F.create_map(*[x for k in ("mae", "rmse", "r2", "mape") for x in (F.lit(k), F.col(k))])

@@ -5,10 +5,10 @@ per request_id, validates and decodes the payloads, scores every data row with
 the endpoint's pinned model version and writes three outputs, each into a
 folder named by the batch id: scored rows, error rows and JSON responses.
 Writing a batch replaces its own folder, so a batch replayed after a restart
-from the checkpoint leaves exactly one copy; copies of a request that land in
-different batches produce identical rows, which readers collapse by key.
-Across batches, copies are also dropped in the stream within a watermark on
-arrival time, which bounds the deduplication state.
+from the checkpoint leaves exactly one copy.  The stream keeps no state and no
+watermark, so files may arrive in any order and no request is ever too late;
+copies of a request that land in different batches produce identical rows,
+which `read_output` collapses by key.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from valuator.plans.common import load_version
 from valuator.sources.tables import new_output_dir
 from valuator.spec import DEFAULT_MODEL, DEFAULT_VERSION
 
-DEDUPE_DELAY = "1 day"
-
 
 def _pins(endpoint_versions, default):
     pins = {tuple(map(str, v)) for v in (endpoint_versions or {}).values()}
@@ -52,9 +50,7 @@ def start_serving(spark: SparkSession, requests_path: str, models_dir: str, outp
         # A single Parquet file: stream its folder, admitting only that file.
         reader = reader.option("pathGlobFilter", base)
         path = path.rsplit("/", 1)[0]
-    stream = (reader.parquet(path)
-              .withWatermark("received_at", DEDUPE_DELAY)
-              .dropDuplicatesWithinWatermark(["request_id"]))
+    stream = reader.parquet(path)
     stored = {p: load_version(spark, models_dir, *p) for p in sorted(_pins(endpoint_versions, default))}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
