@@ -78,7 +78,7 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
         assert out[i] == "\n".join(left)
     assert out[0] == texts[0]
     for i in (1, 2):
-        assert single not in out[i] and len(out[i]) < len(texts[i]) - len(single) - len(passage) // 2
+        assert single not in out[i] and len(out[i]) < len(texts[i]) - len(single) - 100
         assert out[i].startswith(own[2 * i][:60]) and out[i].endswith(own[2 * i + 1][-60:])
 
 

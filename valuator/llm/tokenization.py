@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import regex
@@ -25,7 +26,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: letters, of numbers or of other signs, each with one space before it, then white space.
 PRE_TOKEN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words and decided arcs that a worker remembers; a full table starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -199,6 +200,13 @@ def read_definition(path: str | None = None) -> str:
         return f.read()
 
 
+def _in_slices(batches: Iterator[pd.Series], apply: Callable, rows: int = 500) -> Iterator[pd.Series]:
+    """Hand results on every few rows, so that a worker never holds those of a whole batch."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows].map(apply)
+
+
 def encoded(docs: DataFrame, text_col: str = "text", out: str = "ids", path: str | None = None) -> DataFrame:
     """Add the token numbers of each whole text as binary (unsigned 32-bit, little-endian).
 
@@ -210,8 +218,8 @@ def encoded(docs: DataFrame, text_col: str = "text", out: str = "ids", path: str
     encoder = docs.sparkSession.sparkContext.broadcast({"from": read_definition(path)})
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(kept_by_worker(encoder.value, Encoder).encode)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _in_slices(batches, kept_by_worker(encoder.value, Encoder).encode)
 
     return docs.withColumn(out, encode(text_of(text_col)))
 
@@ -221,8 +229,8 @@ def decoded(rows: DataFrame, ids_col: str = "ids", out: str = "decoded", path: s
     decoder = rows.sparkSession.sparkContext.broadcast({"from": read_definition(path)})
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(kept_by_worker(decoder.value, Decoder).decode)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _in_slices(batches, kept_by_worker(decoder.value, Decoder).decode)
 
     return rows.withColumn(out, decode(F.coalesce(F.col(ids_col), F.lit(b""))))
 
