@@ -173,17 +173,14 @@ def request_category_drift(spark: SparkSession, source_dir: str, name: str = DEF
                     (F.col("n_unseen") / F.col("n_rows")).alias("share")))
 
 
-# The scoring stream drops redelivered copies within this delay of arrival
-# (its watermark); requests arriving later than that after sending are the ones
-# whose copies it can no longer recognise.
+# Requests that arrive later than this after sending count as late.
 LATENESS_SECONDS = 24 * 3600
 
 
 def request_latency_report(spark: SparkSession, source_dir: str,
                            lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Delay from sending to arrival per endpoint and UTC hour of sending: count,
-    mean and largest delay, and how many requests arrived later than the
-    stream's deduplication delay, to check the watermark against real traffic.
+    mean and largest delay, and how many requests arrived later than the limit.
 
     Redelivered copies are whole-row repeats, so distinct rows are requests; the
     per-hour aggregate combines map-side, so a dominant endpoint costs no skew.
