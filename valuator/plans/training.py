@@ -204,19 +204,13 @@ def save_and_reload_model(spark: SparkSession, source_dir: str,
             .withColumn("same", F.abs(F.col("original") - F.col("reloaded")) <= tol))
 
 
-# The regularised learner runs one Spark job per tree level, so its report
-# query fits a short schedule; every other setting is the price model's.
-REGULARIZED_REPORT = R.RegularizedParams(n_estimators=20)
-
-
 def train_regularized_gbt(spark: SparkSession, source_dir: str,
-                          params: R.RegularizedParams = REGULARIZED_REPORT,
+                          params: R.RegularizedParams = R.RegularizedParams(),
                           test_size: float = 0.2, seed: int = 42,
                           version: str = "regularized") -> DataFrame:
     """Fit the regularised learner (L1/L2 leaf penalties, split penalty,
     per-tree column sampling) on the train split of the prepared listings and
-    return its node table, the form every scorer and explainer here reads.
-    Pass `R.RegularizedParams()` for the full 500-round schedule."""
+    return its node table, the form every scorer and explainer here reads."""
     prepared = prepare(spark, source_dir, test_size, seed)
     train = prepared.data.where(F.col("split") == "train").select("listing_id", "features", "label")
     fitted = R.fit_regularized_gbt(train, [f for f, _ in prepared.positions], params)
