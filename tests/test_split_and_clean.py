@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frames import data_dir
 from valuator.functions.text import clean_category, title_runs
 from valuator.operators import sampling as S
-from valuator.operators.ranks import exact_medians
+from valuator.operators.ranks import exact_medians, exact_ranks
 from valuator.plans import features, listings
 
 
@@ -78,3 +78,21 @@ def test_labelled_count_law(spark):
     cur = listings.cast_numeric_columns(spark, src)
     bad = cur.where(F.col("price").isNull()).count()
     assert listings.labelled_listings(spark, src).count() == cur.count() - bad
+
+
+def test_exact_ranks_match_sort_on_uneven_values(spark):
+    # Made-up values: many orders of magnitude, infinities, heavy repeats and 64-bit integers.
+    inf = float("inf")
+    values = {"wide": [s * 10.0 ** e for e in range(-8, 300, 4) for s in (-1, 1)] + [inf, -inf, 0.0],
+              "repeats": [7.0] * 300 + [7.5] * 200 + [float(i) for i in range(20)]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double").repartition(5)
+    wanted = {g: [1, 2, len(vs) // 3, len(vs) // 2, len(vs) - 1, len(vs)] for g, vs in values.items()}
+    got = exact_ranks(df, "g", "v", wanted, max_band=10)
+    assert got == {(g, k): sorted(values[g])[k - 1] for g, ks in wanted.items() for k in ks}
+
+    big = [(1 << 62) + i // 40 for i in range(1000)] + [-(1 << 63), (1 << 63) - 1, 0]
+    rows = [(v, i) for i, v in enumerate(big)]
+    df = spark.createDataFrame([("all", v, i) for v, i in rows], "g string, v long, tie long").repartition(5)
+    ks = [1, 2, 3, 500, 501, 1002, 1003]
+    got = exact_ranks(df, "g", "v", {"all": ks}, tie_col="tie", max_band=10)
+    assert got == {("all", k): sorted(rows)[k - 1] for k in ks}

@@ -1,149 +1,130 @@
-"""Exact order statistics without a global sort or a single-task buffer.
+"""Exact order statistics by counting, without a sort or a growing buffer.
 
-`percentile_approx` (a mergeable sketch with partial aggregation) brackets each
-wanted rank in a narrow value band; one counting pass finds how many values lie
-below the band, and only the band itself, whose size is bounded by the sketch's
-rank error, is brought back to pick the exact value.  The accuracy grows with
-the row count, so the band stays below `max_band` rows at any scale.
+Each pass cuts the band of values that holds a wanted rank into about a thousand
+slices and counts the rows of each slice, which Spark combines before the shuffle.
+The slice with the rank is the next band.  Once a band has few rows, or one value,
+it is brought back to pick the exact value.  Neither the passes' results nor the
+last band grow with the row count.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+#: Rows of a band that the driver may hold.
+MAX_BAND = 50_000
+SLICES = 1000
 
-def _accuracy(n: int, max_band: int) -> int:
-    return int(min(2_000_000, max(10_000, math.ceil(8.0 * n / max_band))))
 
+class Band(NamedTuple):
+    """All rows of a group with values from `low` to `high`, and how many rows lie below."""
 
-def _widen(v, direction: int):
-    """Move an integral sketch bound outward by its double rounding error:
-    the sketch computes in double, so a 64-bit value can come back up to half
-    a unit in the last place (|v| / 2^53) away from the data value it stands for."""
-    if v is None or not isinstance(v, int) or isinstance(v, bool):
-        return v
-    return v + direction * ((abs(v) >> 52) + 1)
+    group: object
+    low: float
+    high: float
+    below: int
+    rows: int
 
 
 def exact_ranks(df: DataFrame, group_col: str, value_col: str,
                 wanted: dict, tie_col: str | None = None,
-                max_band: int = 200_000) -> dict:
+                max_band: int = MAX_BAND) -> dict:
     """Values of the given 1-based ranks per group, ignoring null values.
 
     `wanted` maps a group to the list of ranks it needs.  Rows are ordered by
-    value and, when `tie_col` is given, by that column.  Returns a dict
-    `(group, rank) -> value` or, with `tie_col`, `(group, rank) -> (value, tie)`.
+    value and, when `tie_col` is given, by that column; both are numbers other
+    than NaN.  Returns a dict `(group, rank) -> value` or, with `tie_col`,
+    `(group, rank) -> (value, tie)`.
     """
     wanted = {g: sorted(set(ks)) for g, ks in wanted.items() if ks}
     if not wanted:
         return {}
-    cols = [group_col, value_col] + ([tie_col] if tie_col else [])
-    # The selection scans its input several times; keep the narrow projection
-    # it needs (spilling to disk when large) instead of recomputing upstream.
-    src = df.where(F.col(value_col).isNotNull()).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass scans these columns; keep them (on disk when large) instead of recomputing upstream.
+    rows = df.where(F.col(value_col).isNotNull() & F.col(group_col).isin(list(wanted))).select(
+        F.col(group_col).alias("g"), F.col(value_col).alias("v"),
+        (F.col(tie_col) if tie_col else F.lit(0)).alias("tie")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _select_ranks(src, group_col, value_col, wanted, tie_col, max_band)
+        return _select_ranks(rows, wanted, tie_col is not None, max_band)
     finally:
-        src.unpersist()
+        rows.unpersist()
 
 
-def _select_ranks(src: DataFrame, group_col: str, value_col: str, wanted: dict,
-                  tie_col: str | None, max_band: int) -> dict:
-    n_by_group = {r[0]: r[1] for r in src.where(F.col(group_col).isin(list(wanted)))
-                  .groupBy(group_col).count().collect()}
-    out = {}
+def _select_ranks(rows: DataFrame, wanted: dict, ties: bool, max_band: int) -> dict:
+    whole = {r.g: Band(r.g, r.low, r.high, 0, r.n) for r in rows.groupBy("g").agg(
+        F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).collect()}
+    at = {}
     for g, ks in wanted.items():
-        n = n_by_group.get(g, 0)
         for k in ks:
-            if not 1 <= k <= n:
-                raise ValueError(f"rank {k} outside 1..{n} for group {g!r}")
-    widen = 1.0
-    pending = dict(wanted)
-    for _ in range(4):
-        acc = _accuracy(max(n_by_group.values()), max_band)
-        delta = min(0.5, widen * 3.0 / acc)
-        fracs = sorted({min(1.0, max(0.0, k / n_by_group[g] + s * delta))
-                        for g, ks in pending.items() for k in ks for s in (-1, 1)})
-        qs = (src.where(F.col(group_col).isin(list(pending)))
-              .groupBy(group_col)
-              .agg(F.percentile_approx(value_col, fracs, acc).alias("q"))
-              .collect())
-        qmap = {r[0]: dict(zip(fracs, r[1])) for r in qs}
-        bands = {}
-        for g, ks in pending.items():
-            n = n_by_group[g]
-            for k in ks:
-                lo = qmap[g][min(1.0, max(0.0, k / n - delta))]
-                hi = qmap[g][min(1.0, max(0.0, k / n + delta))]
-                if k / n - delta <= 0:
-                    lo = None
-                if k / n + delta >= 1:
-                    hi = None
-                bands[(g, k)] = (_widen(lo, -1), _widen(hi, 1))
-
-        def in_band(lo, hi):
-            c = F.lit(True)
-            if lo is not None:
-                c = c & (F.col(value_col) >= F.lit(lo))
-            if hi is not None:
-                c = c & (F.col(value_col) <= F.lit(hi))
-            return c
-
-        below_exprs = []
-        for i, ((g, k), (lo, hi)) in enumerate(bands.items()):
-            cond = F.col(group_col) == F.lit(g)
-            below = (F.lit(False) if lo is None
-                     else cond & (F.col(value_col) < F.lit(lo)))
-            below_exprs.append(F.count_if(below).alias(f"b{i}"))
-        below_row = src.agg(*below_exprs).collect()[0]
-        band_filter = F.lit(False)
-        for (g, k), (lo, hi) in bands.items():
-            band_filter = band_filter | ((F.col(group_col) == F.lit(g)) & in_band(lo, hi))
-        cols = [group_col, value_col] + ([tie_col] if tie_col else [])
-        band_df = src.where(band_filter).select(*cols)
-        if tie_col is None:
-            band_rows = (band_df.groupBy(group_col, value_col).count().collect())
-        else:
-            band_rows = [(r[0], r[1], r[2], 1) for r in band_df.collect()]
-        retry = {}
-        for i, ((g, k), (lo, hi)) in enumerate(bands.items()):
-            below = below_row[f"b{i}"]
-            rows = []
-            for r in band_rows:
-                if r[0] != g:
-                    continue
-                v = r[1]
-                if (lo is not None and v < lo) or (hi is not None and v > hi):
-                    continue
-                rows.append(r)
-            if tie_col is None:
-                rows.sort(key=lambda r: r[1])
-                total = sum(r[2] for r in rows)
-            else:
-                rows.sort(key=lambda r: (r[1], r[2]))
-                total = len(rows)
-            if not below < k <= below + total:
-                retry.setdefault(g, []).append(k)
-                continue
-            need = k - below
-            seen = 0
-            for r in rows:
-                seen += r[-1]
-                if seen >= need:
-                    out[(g, k)] = r[1] if tie_col is None else (r[1], r[2])
+            if g not in whole or not 1 <= k <= whole[g].rows:
+                raise ValueError(f"rank {k} outside 1..{whole[g].rows if g in whole else 0} for group {g!r}")
+            at[g, k] = whole[g]
+    while wide := sorted({b for b in at.values() if b.rows > max_band and b.low != b.high}, key=str):
+        slices = _slices(rows, wide)
+        at = {(g, k): next(s for s in slices[b] if k <= s.below + s.rows) if b in slices else b
+              for (g, k), b in at.items()}
+    out = {}
+    held = {b for b in at.values() if b.low != b.high or ties and b.rows <= max_band}
+    found = _band_rows(rows, sorted(held, key=str))
+    for (g, k), b in at.items():
+        rank = k - b.below
+        if b in held:
+            for value, tie, n in found[b]:
+                rank -= n
+                if rank <= 0:
                     break
-        if not retry:
-            return out
-        pending = retry
-        widen *= 4.0
-    raise RuntimeError("exact rank selection did not converge")
+        else:
+            value = b.low
+            tie = ties and exact_ranks(rows.where((F.col("g") == F.lit(g)) & (F.col("v") == F.lit(value))),
+                                       "g", "tie", {g: [rank]}, max_band=max_band)[g, rank]
+        out[g, k] = (value, tie) if ties else value
+    return out
+
+
+def _band_of(bands: list[Band]) -> Column:
+    """The number of the band that a row lies in, or null; bands do not overlap."""
+    return F.coalesce(*[F.when((F.col("g") == F.lit(b.group)) & F.col("v").between(F.lit(b.low), F.lit(b.high)), i)
+                        for i, b in enumerate(bands)])
+
+
+def _slices(rows: DataFrame, bands: list[Band]) -> dict[Band, list[Band]]:
+    """Each band's non-empty slices, in order.  The lowest and highest value never share one."""
+    slice_of = F.coalesce(*[F.when(F.col("band") == i, _slice(b.low, b.high)) for i, b in enumerate(bands)])
+    counted = (rows.withColumn("band", _band_of(bands)).where("band IS NOT NULL")
+               .groupBy("band", slice_of.alias("slice"))
+               .agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).collect())
+    out: dict[Band, list[Band]] = {b: [] for b in bands}
+    for r in sorted(counted, key=lambda r: (r.band, r.slice)):
+        b, before = bands[r.band], out[bands[r.band]]
+        out[b].append(Band(b.group, r.low, r.high, before[-1].below + before[-1].rows if before else b.below, r.n))
+    return out
+
+
+def _slice(low: float, high: float) -> Column:
+    """Slices of equal width, or of equal ratio where a band spans several orders of magnitude."""
+    v = F.col("v")
+    if 0 < low <= high <= 4 * low or 4 * high <= low <= high < 0 or high - low <= SLICES:
+        return F.floor((v - F.lit(low)).cast("double") / F.lit(float(high - low)) * SLICES)
+    size = F.least(F.log1p(F.abs(v.cast("double"))), F.lit(800.0))
+    ends = [math.copysign(min(math.log1p(abs(x)), 800.0), x) for x in (low, high)]
+    return F.floor((F.when(v < 0, -size).otherwise(size) - ends[0]) / (ends[1] - ends[0]) * SLICES)
+
+
+def _band_rows(rows: DataFrame, bands: list[Band]) -> dict[Band, list[tuple]]:
+    """(value, tie, rows) of each band, sorted."""
+    out: dict[Band, list[tuple]] = {b: [] for b in bands}
+    if bands:
+        for r in (rows.withColumn("band", _band_of(bands)).where("band IS NOT NULL")
+                  .groupBy("band", "v", "tie").agg(F.count(F.lit(1)).alias("n")).collect()):
+            out[bands[r.band]].append((r.v, r.tie, r.n))
+    return {b: sorted(found) for b, found in out.items()}
 
 
-def exact_medians(df: DataFrame, cols: list[str], max_band: int = 200_000) -> dict:
+def exact_medians(df: DataFrame, cols: list[str], max_band: int = MAX_BAND) -> dict:
     """Exact median (mean of the two middle values for an even count) of each
     column, nulls ignored.  Returns `col -> (median, n_present)`; the median is
     None for an all-null column."""
