@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from valuator.operators import encoding as E
 from valuator.operators import listings as L
 from valuator.operators import trees as TR
-from valuator.sources.tables import read_table
-from valuator.spec import CARS, DEFAULT_MODEL, DEFAULT_VERSION
+from valuator.sources.tables import from_records, read_table
+from valuator.spec import DEFAULT_MODEL, DEFAULT_VERSION, FEATURES
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -79,5 +79,11 @@ def scored_listings(spark: SparkSession, source_dir: str, name: str = DEFAULT_MO
     return score_clean(clean, stored).withColumn("y", F.col("price"))
 
 
-def feature_spec() -> tuple:
-    return CARS.categorical, CARS.numeric
+def score_records(spark: SparkSession, records: list[dict], stored: StoredVersion) -> DataFrame:
+    """Scores (`p`) of hand-written records keyed by feature name, as a caller sends them.
+
+    Values may be text or numbers; a number that a record lacks counts as 0.
+    """
+    texts = [{f: None if r.get(f) is None else str(r[f]) for f in FEATURES} for r in records]
+    raw = from_records(spark, texts, ", ".join(f"{f} string" for f in FEATURES))
+    return score_clean(L.normalize_for_scoring(raw), stored)

@@ -20,17 +20,20 @@ from valuator.functions.numbers import round_half_even
 from valuator.operators import metrics as M
 from valuator.operators import registry as R
 from valuator.operators import sampling as S
-from valuator.plans.common import clean_current, load_version, score_clean, table
+from valuator.plans.common import clean_current, load_version, score_clean, score_records, table
 from valuator.sources.tables import new_output_dir
 
 SMOKE_ROWS = 2000
 
 
 def smoke_check(spark: SparkSession, source_dir: str, name: str, version: str,
-                n: int = SMOKE_ROWS, seed: int = 42) -> bool:
-    """Score a seeded sample of current listings; True when all are above 0."""
+                n: int = SMOKE_ROWS, seed: int = 42, records: list[dict] | None = None) -> bool:
+    """Score a seeded sample of current listings, and `records` if given; True when all are above 0."""
+    stored = load_version(spark, source_dir, name, version)
     sample = S.smallest_by_hash(clean_current(spark, source_dir), "listing_id", n, seed, "smoke")
-    scored = score_clean(sample, load_version(spark, source_dir, name, version))
+    scored = score_clean(sample, stored).select("p")
+    if records:
+        scored = scored.unionByName(score_records(spark, records, stored).select("p"))
     return bool(M.check_predictions(scored, "p").collect()[0]["passed"])
 
 
@@ -45,9 +48,10 @@ def _written_numbers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0.75,
-                         max_mape: float = 60.0, output_dir: str | None = None) -> DataFrame:
+                         max_mape: float = 60.0, output_dir: str | None = None,
+                         records: list[dict] | None = None) -> DataFrame:
     """For each model name, gate the highest version on its stored metrics and promote
-    it to champion when it passes."""
+    it to champion when it passes.  `records` are cars that it must also price above 0."""
     versions = table(spark, source_dir, "model_versions")
     metrics = table(spark, source_dir, "run_metrics")
     events = table(spark, source_dir, "alias_events")
@@ -62,7 +66,7 @@ def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0
     for r in decisions:
         if r["passed"]:
             smoke[r["name"]] = ((r["name"], r["version"]) in with_trees
-                                and smoke_check(spark, source_dir, r["name"], r["version"]))
+                                and smoke_check(spark, source_dir, r["name"], r["version"], records=records))
     rows = []
     for r in decisions:
         promoted = bool(r["passed"]) and smoke.get(r["name"], False)

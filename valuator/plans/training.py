@@ -29,11 +29,13 @@ from valuator.operators import sampling as S
 from valuator.operators import trees as TR
 from valuator.operators.ranks import exact_medians
 from valuator.plans.common import StoredVersion, clean_current, load_version, raw_listings
+from valuator.plans.explain import explained, summarised
 from valuator.sources.tables import new_output_dir, shared_dir
-from valuator.spec import CATEGORICAL, NUMERIC, OUTPUT_NAME
+from valuator.spec import CATEGORICAL, FEATURES, NUMERIC, OUTPUT_NAME
 
 MODEL_NAME = "used_car_price"
 ROWS_PER_PARTITION = 50_000
+EXPLAINED_ROWS = 2000
 INPUT_TYPES = {"year": "bigint", "car_age": "bigint", "odometer": "double"}
 
 
@@ -119,9 +121,10 @@ def train_price_model(spark: SparkSession, source_dir: str,
     """Train, measure, store the model and record the run.
 
     Writes under `output_dir`: `model/` (MLlib model plus the three model
-    tables), `runs/` (one appended run row), `reports/` (validation curve,
-    importances, residual profile and actual-versus-predicted grid).  Returns
-    the run row: sizes and hold-out metrics rounded as logged.
+    tables and an input example), `runs/` (one appended run row), `reports/`
+    (validation curve, importances, SHAP summary of a sample of test rows,
+    residual profile and actual-versus-predicted grid).  Returns the run row:
+    sizes and hold-out metrics rounded as logged.
     """
     out = output_dir or new_output_dir(spark, "train_price_model")
     run_id = uuid.uuid4().hex
@@ -133,6 +136,8 @@ def train_price_model(spark: SparkSession, source_dir: str,
     model_dir = os.path.join(out, "model")
     nodes = B.export_nodes(spark, model, features, model_dir, MODEL_NAME, run_id)
     stored = model_tables(spark, prepared, nodes, model_dir, MODEL_NAME, run_id)
+    (S.input_example(prepared.data.where(F.col("split") == "train")).select("listing_id", *FEATURES, "features")
+     .write.mode("overwrite").parquet(os.path.join(model_dir, "input_example.parquet")))
 
     test = B.predict_gbt(model, data.where(F.col("split") == "test"), out_col="p") \
         .withColumn("y", F.col("label"))
@@ -146,6 +151,8 @@ def train_price_model(spark: SparkSession, source_dir: str,
         .write.mode("overwrite").parquet(os.path.join(reports, "validation_curve"))
     I.gain_importance(spark.read.parquet(os.path.join(model_dir, "tree_nodes.parquet"))) \
         .write.mode("overwrite").parquet(os.path.join(reports, "importance"))
+    summarised(explained(S.sample_exact(data.where(F.col("split") == "test"), n=EXPLAINED_ROWS, seed=seed), stored.model)) \
+        .write.mode("overwrite").parquet(os.path.join(reports, "shap_summary"))
     M.residual_profile(test).write.mode("overwrite").parquet(os.path.join(reports, "residual_profile"))
     M.actual_vs_predicted(test).write.mode("overwrite").parquet(os.path.join(reports, "actual_vs_predicted"))
 

@@ -14,19 +14,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
-def scan_features(spark: SparkSession, source: str) -> DataFrame:
-    """Read a feature table by catalog name, or by path when it looks like one."""
-    if "/" in source or source.endswith(".parquet"):
-        return spark.read.parquet(source)
-    return spark.table(source)
-
-
-def from_records(spark: SparkSession, rows, schema) -> DataFrame:
+def from_records(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """Make a table from records keyed by column name, typed by `schema`."""
-    names = [f.name for f in schema.fields] if hasattr(schema, "fields") else None
-    if names and rows and isinstance(rows[0], dict):
-        rows = [tuple(r.get(n) for n in names) for r in rows]
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(records, schema)
 
 
 def shared_dir(spark: SparkSession) -> str:
