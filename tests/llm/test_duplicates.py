@@ -63,7 +63,42 @@ def test_components_of_a_long_chain(spark):
     assert all(found[i] == 1 for i in range(2, 61)) and found[200] == 100
 
 
-def test_a_shared_passage_stays_only_in_its_first_document(spark):
+def _without_repeats(texts):
+    """Each text without the lines of every run of 50 or more words that also stands earlier."""
+    seen, out = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                run = tuple(lines[a:b + 1])
+                if lines[a] and lines[b] and len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone |= set(range(a, b + 1))
+                    seen.add(run)
+        rest = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        out.append(rest if rest.strip() else "")
+    return out
+
+
+def test_shared_passages_of_few_short_lines_stay_only_in_their_first_document(spark):
+    rng = random.Random(3)
+    texts = []
+    for n in (1, 2, 3, 4, 5, 14):
+        for words in (50, 60, 90):
+            cuts = [0, *sorted(rng.sample(range(1, words), n - 1)), words]
+            passage = "\n".join(_sentence(rng, b - a) for a, b in zip(cuts, cuts[1:]))
+            for _ in range(3):
+                above, below = ("\n".join(_sentence(rng, 9) for _ in range(4)) for _ in range(2))
+                texts.append(f"{above}\n{passage}\n{below}")
+    texts.append(texts[0])
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.removed_passages) for r in passages.without_repeated_passages(df).collect()}
+    assert [out[i][0] for i in range(len(texts))] == _without_repeats(texts)
+    assert [out[i][1] for i in range(len(texts))] == [int(i % 3 > 0) for i in range(len(texts) - 1)] + [1]
+    assert all(len(out[i][0].split("\n")) == 8 for i in range(len(texts) - 1) if i % 3)
+
+
+def test_a_long_shared_passage_stays_only_in_its_first_document(spark):
     rng = random.Random(3)
     passage = "\n".join(_sentence(rng, 12) for _ in range(14))
     single = _sentence(rng, 60)
@@ -71,19 +106,15 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     texts = [f"{own[2 * i]}\n{passage}\n{single}\n{own[2 * i + 1]}" for i in range(3)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: r.text for r in passages.without_repeated_passages(df).collect()}
-    seen = set()
-    for i, text in enumerate(texts):
-        left = [c for c in passages.line_chunks(text) if c not in seen]
-        seen |= {c for c in left if passages.is_passage(c)}
-        assert out[i] == "\n".join(left)
-    assert out[0] == texts[0]
-    for i in (1, 2):
-        assert single not in out[i] and len(out[i]) < len(texts[i]) - len(single) - 100
-        assert out[i].startswith(own[2 * i][:60]) and out[i].endswith(own[2 * i + 1][-60:])
-
-
-def test_chunks_join_to_the_text():
+    assert out == {0: texts[0], 1: f"{own[2]}\n{own[3]}", 2: f"{own[4]}\n{own[5]}"}
+
+
+def test_overlapping_and_blank_lines_match_a_brute_force_search(spark):
     rng = random.Random(4)
-    for _ in range(50):
-        text = "\n".join(_sentence(rng, rng.choice((0, 1, 5, 70))) for _ in range(rng.randint(0, 12)))
-        assert "\n".join(passages.line_chunks(text)) == text
+    pool = [_sentence(rng, n) for n in (1, 4, 12, 20, 30, 49, 50, 70)] + ["", ""]
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randint(0, 9))) for _ in range(120)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    out = {r.doc_id: r for r in passages.without_repeated_passages(df).collect()}
+    want = _without_repeats(texts)
+    assert all(out[i].text == (want[i] if out[i].removed_passages else texts[i]) for i in range(len(texts)))
+    assert all(out[i].removed_passages or want[i].strip() == texts[i].strip() for i in range(len(texts)))

@@ -1,11 +1,14 @@
-"""Passages of several lines that repeat across documents, cut out but for their first copy.
+"""Passages that repeat across documents, cut out but for their first copy.
 
-Boundaries between chunks of lines depend on the lines themselves, so a passage splits
-the same way wherever it stands.
+A passage is a run of whole lines with at least `MIN_WORDS` words.  Its shortest runs of
+that length depend on its own lines only, so they are the same wherever it stands.  Those
+that repeat are extended line by line to both sides, which covers a passage to its edges.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -15,70 +18,86 @@ from pyspark.sql import types as T
 from valuator.llm.common import stored, text_of
 from valuator.sources.tables import read_table
 
-#: A boundary follows one in so many lines, on average.
-CHUNK_LINES = 2
-#: A line with so many words is a passage and a chunk of its own.
-LONG_LINE_WORDS = 50
-#: Shorter repeated chunks stay: they meet by chance.
-MIN_WORDS = 10
+#: Shorter repeated runs stay: they meet by chance.
+MIN_WORDS = 50
 BROADCAST_ROWS = 500_000
-_MASK = (1 << 64) - 1
-_PASSAGE = T.StructType([T.StructField("number", T.IntegerType()), T.StructField("hash", T.LongType())])
-_PART = T.StructType([*_PASSAGE.fields, T.StructField("part", T.StringType())])
-
-
-def line_chunks(text: str) -> list[str]:
-    """Split a text into chunks of whole lines; joined by newlines they give the text.
-
-    A hash rolls over the hashes of two successive lines; where it divides by
-    `CHUNK_LINES`, a chunk ends.
+_RUN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+                     T.StructField("digest", T.BinaryType())])
+_CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())])
+
+
+def worded_lines(data: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and number of words of each line that has any."""
+    lines, at = [], 0
+    for line in data.split(b"\n"):
+        words = len(line.split())
+        if words:
+            lines.append((at, at + len(line), words))
+        at += len(line) + 1
+    return lines
+
+
+def shortest_runs(lines: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """First and last line of each run that is a passage but would be none without either."""
+    runs, first, words = [], 0, 0
+    for last, (_, _, n) in enumerate(lines):
+        words += n
+        while words - lines[first][2] >= MIN_WORDS:
+            words -= lines[first][2]
+            first += 1
+        if words >= MIN_WORDS > words - n:
+            runs.append((first, last))
+    return runs
+
+
+def extended_runs(runs: list[tuple[int, int]], number: int, n_lines: int) -> list[tuple[int, int]]:
+    """A shortest run, and it with more lines on one side, up to where the next one takes over.
+
+    Every line of a passage lies in such a run that is within the passage.
     """
-    chunks, open_, before = [], [], 0
-    for line in text.split("\n"):
-        now = xxhash.xxh64_intdigest(line.encode())
-        if len(line) > 2 * LONG_LINE_WORDS - 2 and len(line.split(None, LONG_LINE_WORDS - 1)) == LONG_LINE_WORDS:
-            if open_:
-                chunks.append("\n".join(open_))
-                open_ = []
-            chunks.append(line)
-        else:
-            open_.append(line)
-            if ((before * 0x9E3779B97F4A7C15 + now) & _MASK) % CHUNK_LINES == 0:
-                chunks.append("\n".join(open_))
-                open_ = []
-        before = now
-    return chunks + ["\n".join(open_)] if open_ else chunks
-
-
-def is_passage(chunk: str) -> bool:
-    """Whether a chunk is long enough to be a passage: several lines, or one long line."""
-    words = len(chunk.split(None, LONG_LINE_WORDS))
-    return words >= LONG_LINE_WORDS or words >= MIN_WORDS and "\n" in chunk
-
-
-def _hash(chunk: str) -> int:
-    return xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63)
-
-
-@F.pandas_udf(T.ArrayType(_PASSAGE))
-def _passages(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: [(i, _hash(c)) for i, c in enumerate(line_chunks(t)) if is_passage(c)])
-
-
-@F.pandas_udf(T.ArrayType(_PART))
-def _parts(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-    def of(text, wanted):
-        chunks = line_chunks(text)
-        return [(int(i), _hash(chunks[i]), chunks[i]) for i in wanted]
-    return pd.Series([of(t, n) for t, n in zip(texts, numbers)])
-
-
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-    def cut(text, gone):
-        gone = set(gone)
-        return "\n".join(c for i, c in enumerate(line_chunks(text)) if i not in gone)
-    return pd.Series([cut(t, n) for t, n in zip(texts, numbers)])
+    first, last = runs[number]
+    before = runs[number - 1][0] if number else -1
+    after = runs[number + 1][1] if number + 1 < len(runs) else n_lines
+    return [(i, last) for i in range(before + 1, first)] + [(first, j) for j in range(last, after)]
+
+
+def without_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """`data` without the lines in `spans` (start and end of whole lines), and how many stretches went."""
+    kept, at, removed = [], 0, 0
+    for start, end in sorted(spans):
+        if start > at or not removed:
+            removed += 1
+            if start > at:
+                kept.append(data[at:start - 1])
+        at = max(at, end + 1)
+    if at <= len(data):
+        kept.append(data[at:])
+    rest = b"\n".join(kept)
+    return rest if rest.strip() else b"", removed
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _hashes(texts: pd.Series) -> pd.Series:
+    def of(data):
+        lines = worded_lines(data)
+        return [xxhash.xxh64_intdigest(data[lines[a][0]:lines[b][1]]) - (1 << 63) for a, b in shortest_runs(lines)]
+    return texts.map(of)
+
+
+@F.pandas_udf(T.ArrayType(_RUN))
+def _extended(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    def of(data, wanted):
+        lines = worded_lines(data)
+        runs = shortest_runs(lines)
+        spans = [(lines[a][0], lines[b][1]) for i in wanted for a, b in extended_runs(runs, i, len(lines))]
+        return [(start, end, blake2b(data[start:end], digest_size=16).digest()) for start, end in spans]
+    return pd.Series([of(t, n) for t, n in zip(texts, numbers)], dtype="object")
+
+
+@F.pandas_udf(_CUT)
+def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    cut = [without_spans(t, list(zip(a.tolist(), b.tolist()))) for t, a, b in zip(texts, starts, ends)]
+    return pd.DataFrame({"text": [t.decode() for t, _ in cut], "removed": [n for _, n in cut]})
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -87,39 +106,45 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks to remove: `key` of the text and the `numbers` of its chunks.
+    """What to remove: `key` of the text and `spans`, the byte offsets of runs of its lines.
 
-    Hashes find the chunks that may repeat; grouping these by their very text decides.
-    The copy in the smallest document id, and there the first, stays.
+    Short hashes find the shortest runs that may repeat; long digests of these and of their
+    extensions decide.  The copy in the smallest document id, and there the first, stays.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).withColumn(
-        "key", F.xxhash64("doc_id", "text"))
-    chunks = stored(texts.select("key", F.explode(_passages("text")).alias("c")).select("key", "c.*").distinct(), "chunks")
-    often = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    suspects = stored(chunks.join(often, "hash").groupBy("key").agg(F.collect_list("number").alias("numbers")), "suspects")
-    parts = stored(texts.join(_small(suspects), "key").select("doc_id", "key", F.explode(_parts("text", "numbers")).alias("c"))
-                   .select("doc_id", "key", "c.*").distinct(), "chunk-texts")
-    place = F.struct("doc_id", "key", "number")
-    first = parts.groupBy("hash", "part").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (parts.join(first, ["hash", "part"]).where(~place.eqNullSafe(F.col("first")))
-            .groupBy("key").agg(F.collect_list("number").alias("numbers")))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("data"))
+    runs = stored(texts.select("key", F.posexplode(_hashes("data")).alias("number", "hash")), "runs")
+    place = F.col("key").bitwiseXOR(F.col("number").cast("long"))
+    often = stored(runs.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                   .where("a != b").select("hash"), "repeated-runs")
+    suspects = stored(runs.join(_small(often), "hash").groupBy("key").agg(F.collect_set("number").alias("numbers")), "suspects")
+    found = stored(texts.join(_small(suspects), "key").select("doc_id", "key", F.explode(_extended("data", "numbers")).alias("r"))
+                   .select("doc_id", "key", "r.*"), "extended-runs")
+    place = F.struct("doc_id", "key", "start")
+    first = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("digest", "first"), "first-runs")
+    return (found.join(_small(first), "digest").where(~place.eqNullSafe(F.col("first")))
+            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with all columns, where a repeated passage is left only in its first place.
 
-    Adds `removed_passages`; `n_chars`, if there is one, follows the text.  A document made
-    of repeated passages alone ends with an empty text.  Null texts stay null.  Rows that
-    repeat an id and its text count as one document and are cut alike.
+    Adds `removed_passages`, the number of stretches cut out; `n_chars`, if there is one,
+    follows the text.  A document made of repeated passages alone ends with an empty text.
+    Null texts stay null.  Rows that repeat an id and its text count as one document and are
+    cut alike.
     """
     gone = _small(stored(repeated_passages(docs, id_col, text_col), "repeated-passages")).select(
-        F.col("key").alias("_key"), F.col("numbers").alias("_numbers"))
+        F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     rows = docs.join(gone, F.xxhash64(id_col, text_of(text_col)) == F.col("_key"), "left")
-    cut = rows.where(F.col("_numbers").isNotNull()).withColumn(text_col, _without(text_col, "_numbers"))
+    cut = (rows.where(F.col("_spans").isNotNull())
+           .withColumn("_cut", _without(F.col(text_col).cast("binary"), "_spans.start", "_spans.end"))
+           .withColumn(text_col, F.col("_cut.text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return rows.where(F.col("_numbers").isNull()).unionByName(cut).select(
-        *docs.columns, F.coalesce(F.size("_numbers"), F.lit(0)).alias("removed_passages"))
+    return rows.where(F.col("_spans").isNull()).select(*docs.columns, F.lit(0).alias("removed_passages")).unionByName(
+        cut.select(*docs.columns, F.col("_cut.removed").alias("removed_passages")))
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
