@@ -14,7 +14,7 @@ from valuator.llm.common import stored
 from valuator.llm.mixing import mixed_documents
 from valuator.llm.passages import without_repeated_passages
 from valuator.llm.quality import good_documents
-from valuator.llm.simhash import near_duplicates
+from valuator.llm.simhash import without_near_duplicates
 from valuator.llm.tokenization import encoded
 from valuator.sources.tables import read_table
 
@@ -30,9 +30,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

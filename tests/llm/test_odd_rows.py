@@ -49,10 +49,25 @@ def test_empty_table_gives_an_empty_result(odd, name):
 
 
 def test_pipeline_runs_on_odd_rows(spark, odd, tmp_path):
-    odd.dropDuplicates(["doc_id"]).write.parquet(str(tmp_path / "documents.parquet"))
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "source", "n_tokens", "ids"]
 
 
+def test_one_row_of_each_group_reaches_the_mix_once(spark):
+    """Repeated rows do not multiply, and rows without an id stay."""
+    def text(word):
+        return " ".join(f"{word}{i}" for i in range(64))
+
+    rows = [(1, text("a"), "s")] * 5 + [(1, text("b"), "s"), (None, text("c"), "s"), (None, text("d"), "s"),
+                                        (None, text("a"), "s"), (2, text("e"), "s")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, df, "")
+    assert sorted(r.text[0] + str(r.doc_id) for r in kept.collect()) == ["a1", "b1", "cNone", "dNone", "e2"]
+    for docs in (df, kept):
+        taken = sum(r.taken for r in mixing.mixture(docs).collect())
+        assert sum(len(r.text.split()) for r in mixing.mixed_documents(docs).collect()) == taken == 96 * docs.count()
+
+
 def test_training_without_labels_gives_a_model_without_stems(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.train(odd, labels).stems == []

@@ -30,6 +30,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """`df`, stored, with a unique number for each row in `column`; equal rows get different ones."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def kept_by_worker(box: dict[str, Any], make: type) -> Any:
     """`make(box["from"])`, made once per Python worker.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valuator.llm.common import WORD, stored, text_of
+from valuator.llm.common import WORD, numbered, stored, text_of
 from valuator.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -75,7 +75,7 @@ def apportion(votes: Sequence[float], seats: int) -> list[int]:
 
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
             weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS,
-            block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+            block_words: int = BLOCK_WORDS, seed: int = SEED, row_col: str | None = None) -> DataFrame:
     """How many words of each document the mix takes.
 
     Sources in code point order, null last, have the `weights` in turn, and the mix
@@ -84,11 +84,14 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     A document is taken whole or not at all in each pass over its shard, but for the
     one where the quota ends.  Texts without words take part with size 0.  Equal
     seeds give equal mixes; rows that repeat an id are separate documents, taken in
-    order of size.  Only one row per source and per shard (`MAX_SHARDS` and one more
-    per source at most) reaches the driver.
+    order of size, then of a hash of the text.  `row_col` names a unique number of each row,
+    which the result then has as `row`.  Only one row per source and per shard (`MAX_SHARDS`
+    and one more per source at most) reaches the driver.
     """
+    row = [F.col(row_col).alias("row")] if row_col else []
     sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                               F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size")), "sizes")
+                               F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size"),
+                               F.xxhash64(text_of(text_col)).alias("text_hash"), *row), "sizes")
     totals = sorted(((r.source, r.size) for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))
     spark, everything = docs.sparkSession, sum(n for _, n in totals)
@@ -107,10 +110,11 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     quotas = [(number, shard, size, quota * block_words) for number, shards in held.items()
               for (shard, size), quota in zip(shards, apportion([n for _, n in shards], blocks[number]))]
     quota = spark.createDataFrame(quotas, "number int, shard int, shard_size long, quota long")
-    order = Window.partitionBy("number", "shard").orderBy(F.xxhash64("place"), "doc_id", "size")
+    order = Window.partitionBy("number", "shard").orderBy(F.xxhash64("place"), "doc_id", "size", "text_hash")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     return (dealt.join(F.broadcast(quota), ["number", "shard"]).withColumn("before", before)
-            .select("doc_id", "source", "size", "source_size", "target", _taken(max_repeats).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", _taken(max_repeats).alias("taken"),
+                    *["row"] * len(row)))
 
 
 def _taken(max_repeats: int) -> Column:
@@ -138,15 +142,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of `docs`, once for each time that a document is taken.
 
     The last time may take only the first words of a text; `n_chars`, if there is such
-    a column, follows.  All columns are kept.  Ids must be unique; documents that the mix
-    does not take are left out.
+    a column, follows.  All columns are kept.  Rows that repeat an id, or have none, are
+    documents of their own; those that the mix does not take are left out.
     """
-    taken = mixture(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_mix_id"), F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
+    every = numbered(docs, "_mix_row")
+    taken = mixture(every, row_col="_mix_row", **options).where("taken > 0").select(
+        F.col("row").alias("_mix_row"), F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
     times = F.expr("transform(sequence(0L, (_mix_taken - 1) div _mix_size), "
                    "i -> least(_mix_size, _mix_taken - i * _mix_size))")
-    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    rows = docs.join(taken, docs[id_col] == F.col("_mix_id")).withColumn("_mix_words", F.explode(times))
+    text_col = options.get("text_col", "text")
+    rows = every.join(taken, "_mix_row").withColumn("_mix_words", F.explode(times))
     whole = rows.where("_mix_words = _mix_size")
     part = rows.where("_mix_words < _mix_size").withColumn(text_col, first_words(text_col, "_mix_words"))
     if "n_chars" in docs.columns:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuator.llm.common import stored, text_of
+from valuator.llm.common import numbered, stored, text_of
 from valuator.llm.components import components
 from valuator.sources.tables import read_table
 
@@ -176,6 +176,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of near duplicates, with all columns: the one with the smallest id.
+
+    Rows without an id are grouped by their texts like any other, and stay only if no row
+    of their group has an id.  Of rows that repeat an id, one stays.
+    """
+    rows = numbered(docs, "_row")
+    slim = rows.select("_row", F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_of(text_col)), "_row")
+                       .alias("place"), text_of(text_col).alias("text"))
+    prints = stored(fingerprints(slim, "place", "text", shingle_words), "fingerprints")
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    roots = components(near_links(distinct.select(F.col("print").alias("id"), "print"), max_bits))
+    kept = (distinct.join(roots, F.col("print") == F.col("node"), "left")
+            .groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+
+
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its fingerprint and near-duplicate component."""
     return near_duplicates(read_table(spark, source_dir, "documents"))
