@@ -25,6 +25,19 @@ def test_frequent_lines_deplete_documents(spark):
     assert all(entries[3] not in r.text for r in quality.good_documents(df).where("source = 'h'").collect())
 
 
+def test_long_notices_of_a_host_go_and_one_version_of_an_article_stays(spark):
+    rng = random.Random(11)
+    notice, legal = _prose(rng, 30), [_prose(rng, 40) for _ in range(3)]
+    article = [_prose(rng, 25) for _ in range(8)]
+    rows = [(i, f"{_prose(rng, 90)}\n{notice}", "h") for i in range(30)]
+    rows += [(100 + i, "\n".join([*legal, _prose(rng, 20)]), "h") for i in range(30)]
+    rows += [(200 + i, "\n".join([*article, _prose(rng, 5)]), "h") for i in range(30)]
+    good = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [sum(r.doc_id // 100 == k for r in good) for k in range(3)] == [30, 1, 1]
+    assert sum(notice in r.text for r in good) == 1
+    assert all(line in r.text for r in good if r.doc_id >= 200 for line in article)
+
+
 def test_repeated_windows_count_covered_words(spark):
     df = spark.createDataFrame([(1, "a b c x a b c d", "h"), (2, "a a a a", "h"), (3, "a b c", "h")],
                                "doc_id long, text string, source string")

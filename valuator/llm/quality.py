@@ -15,7 +15,7 @@ from valuator.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Longer lines that repeat are copied prose, which is for deduplication to judge.
+#: A longer line may be prose that versions of one article share, so one text keeps it.
 SHORT_LINE_WORDS = 15
 #: A line is removed if over this share of its host's documents have it, and over so many at least.
 MAX_SHARE = 0.01
@@ -51,7 +51,7 @@ def _repeated_words(windows: str) -> Column:
 
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Base counts of each text and its short lines, as hash and number of words."""
+    """Base counts of each text and its lines, as hash and number of words."""
     text = F.col("_text")
     parts = docs.select(
         F.col(id_col).alias("doc_id"), F.col(host_col).cast("string").alias("host"), text_of(text_col).alias("_text")
@@ -61,27 +61,27 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str, host_col: str)
         F.filter(F.split(text, "\n"), _has_word).alias("_lines"))
     windows = F.expr("""transform(slice(_words, 1, greatest(0, size(_words) - 2)),
                                   (w, i) -> xxhash64(w, _words[i + 1], _words[i + 2]))""")
-    short = F.filter(F.transform("_lines", lambda x: F.struct(_line_hash(x).alias("line"), _line_words(x).alias("words"))),
-                     lambda x: x["words"] <= SHORT_LINE_WORDS)
+    lines = F.transform("_lines", lambda x: F.struct(_line_hash(x).alias("line"), _line_words(x).alias("words")))
     return parts.withColumn("_windows", windows).select(
         "doc_id", "host", "text_hash", F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words("_windows").alias("n_repeat_words"), short.alias("short_lines"))
+        _repeated_words("_windows").alias("n_repeat_words"), lines.alias("lines"))
 
 
 def frequent_lines(rows: DataFrame, max_share: float = MAX_SHARE, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """`host` and `line` of the lines above the limits.
+    """`host` and `line` of the lines above the limits, and `keeper`, the least hash of a text with it.
 
     Documents with equal texts count once, so copies do not make a line frequent.
     """
     hosts = rows.groupBy("host").agg(F.count_distinct("text_hash").alias("documents")).select(
         F.col("host").alias("of"), "documents")
-    lines = (rows.select("host", "text_hash", F.explode(F.array_distinct("short_lines.line")).alias("line"))
-             .groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n")).where(F.col("n") > max_documents))
+    lines = (rows.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
+             .groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n"), F.min("text_hash").alias("keeper"))
+             .where(F.col("n") > max_documents))
     return (lines.join(hosts, F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("n") > max_share * F.col("documents")).select("host", "line"))
+            .where(F.col("n") > max_share * F.col("documents")).select("host", "line", "keeper"))
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -89,16 +89,17 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host
 
     `base_failed`: fewer than 50 words, or over half of them in repeated three-word
     windows.  `kept`: not `base_failed`, and most words remain once the lines that many
-    documents of the host share are gone.  `frequent` lists the hashes of those lines, or
-    is null.  A null text has no words; null hosts form one host.  Repeated rows get the same
+    documents of the host share are gone.  Of those lines, the ones of over `SHORT_LINE_WORDS`
+    words stay in one text, so that an article in many versions is not lost with all of
+    them.  `frequent` lists the hashes of the lines that go, or is null.  A null text has no words; null hosts form one host.  Repeated rows get the same
     values each; other columns are ignored.
     """
     rows = stored(text_statistics(docs, id_col, text_col, host_col), "text-statistics")
-    lines = rows.select("doc_id", "host", "text_hash", F.posexplode("short_lines").alias("at", "short")).select(
-        F.col("doc_id").alias("of_id"), F.col("host").alias("of_host"), F.col("text_hash").alias("of_hash"), "at", "short.*")
+    lines = rows.select("doc_id", "host", "text_hash", F.posexplode("lines").alias("at", "l")).select(
+        F.col("doc_id").alias("of_id"), F.col("host").alias("of_host"), F.col("text_hash").alias("of_hash"), "at", "l.*")
     frequent = frequent_lines(rows)
-    removed = (lines.join(frequent, F.col("of_host").eqNullSafe(F.col("host")) & (lines["line"] == frequent["line"]),
-                          "left_semi")
+    removed = (lines.join(frequent, F.col("of_host").eqNullSafe(F.col("host")) & (lines["line"] == frequent["line"])
+                          & ((F.col("words") <= SHORT_LINE_WORDS) | (F.col("of_hash") != F.col("keeper"))), "left_semi")
                .groupBy("of_id", "of_hash").agg(F.collect_set(F.struct("at", "line", "words")).alias("gone")))
     left_out = F.expr("coalesce(aggregate(gone.words, 0L, (a, b) -> a + b), 0L)")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
