@@ -56,6 +56,18 @@ def test_spans_and_ownership(spark):
                    4: ("opaque:4:29", 0, 1), 5: ("", 0, 0)}
 
 
+def test_a_key_of_one_owner_is_live_in_any_number_of_documents(spark):
+    # Credentials made up for this test.
+    own, public = "Ab3dEf6hIj9kLm2nOp5qRs8tU", "Zb3dEf6hIj9kLm2nOp5qRs8tU"
+    rows = [(i, f"key {own} end", "a") for i in range(5)] + [(5 + i, f"key {own} {i}", "a") for i in range(5)]
+    rows += [(10 + i, f"key {public} end", "ab"[i % 2]) for i in range(4)]
+    # Without an owner, copies of one text count once and different texts each.
+    rows += [(20 + i, "token: copied1234", None) for i in range(5)] + [(30 + i, f"{i} token: varied1234", None) for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.n_live for r in credentials.secret_report(df).collect()}
+    assert got == {i: int(i < 10 or 20 <= i < 30) for i, *_ in rows}
+
+
 def test_article_without_surroundings():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
       <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies.</div>

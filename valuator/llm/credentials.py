@@ -61,14 +61,17 @@ def secret_spans(docs: DataFrame, max_owners: int = MAX_OWNERS, max_repositories
                  **columns) -> DataFrame:
     """Candidates that count, with `live`: whether their value belongs to one owner.
 
-    A value is live if at most `max_owners` owners and `max_repositories` repositories
-    have it anywhere in the table.  An opaque string counts only if it is live and lies
+    A value is live if a single owner has it, in however many places.  Otherwise, or if an
+    owner is unknown, at most `max_owners` owners and `max_repositories` repositories may have
+    it anywhere in the table; repositories with copies of one text count once.  An opaque string counts only if it is live and lies
     in no other candidate.
     """
     found = stored(candidates(docs, **columns), "secret-candidates")
-    spread = (found.groupBy("digest").agg(F.count_distinct("owner").alias("owners"),
-                                          F.count_distinct("repository").alias("repositories"))
-              .select("digest", ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live")))
+    repositories = F.least(F.count_distinct("repository"), F.count_distinct("text_hash"))
+    spread = (found.groupBy("digest").agg(F.count_distinct("owner").alias("owners"), repositories.alias("repositories"),
+                                          F.count_if(F.col("owner").isNull()).alias("unowned"))
+              .select("digest", (((F.col("owners") == 1) & (F.col("unowned") == 0))
+                                 | ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))).alias("live")))
     base_end = F.max(F.when(F.col("kind") < BASE_KINDS, F.col("end")))
     base_start = F.min(F.when(F.col("kind") < BASE_KINDS, F.col("start")))
     text = Window.partitionBy("doc_id", "text_hash", "owner", "repository").orderBy("start", "kind")
