@@ -68,6 +68,17 @@ def test_a_key_of_one_owner_is_live_in_any_number_of_documents(spark):
     assert got == {i: int(i < 10 or 20 <= i < 30) for i, *_ in rows}
 
 
+def test_names_of_a_frame_do_not_empty_the_page():
+    text = " ".join(WORDS[:40])
+    side = "<div class='sidebar'><p>Other things to read</p></div>"
+    for page in (f"<body class='single right-sidebar'><p>{text}</p>{side}</body>",
+                 f"<body><form><p>{text}</p>{side}</form></body>",
+                 f"<div class='has-sidebar'><div id='social-page'><article><p>{text}</p></article></div>{side}</div>"):
+        assert pages.main_text(page) == text
+    comments = f"<div class='comments'><p>{text}</p><p>{text}</p></div>"
+    assert pages.main_text(f"<article><p>{text}</p>{comments}</article>") == text
+
+
 def test_article_without_surroundings():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
       <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies.</div>

@@ -34,8 +34,11 @@ BOILERPLATE = frozenset("nav footer aside form menu dialog button ad ads advert
                         "subscribe toolbar widget".split())
 CONTENT = frozenset("article main content entry post story".split())
 #: Evidence in arbitrary whole units.
-MARKED, IN_CONTENT, PARAGRAPH, MAX_WORDS, PLAIN, LINKED = 400, 40, 15, 30, 10, 60
+MARKED, IN_CONTENT, PARAGRAPH, MAX_WORDS, PLAIN, LINKED = 60, 40, 15, 30, 10, 60
 NEXT_TO, SAME_PARENT = 6, 6
+#: An element with over so large a share of the text in it and around it, other marked elements left
+#: out, is the page's frame, whatever its names say.
+FRAME_SHARE = 0.8
 
 
 class Block(NamedTuple):
@@ -48,7 +51,9 @@ class Block(NamedTuple):
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, with their evidence; markup errors are tolerated."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    marks: list[int] = []
+    around = {0: 0}
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
     pieces: list[str] = []
     linked = made = at = 0
 
@@ -56,11 +61,12 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            tag, parent, marked, inside = next(e for e in reversed(stack) if e[0] not in INLINE)
+            tag, parent, mark, inside = next(e for e in reversed(stack) if e[0] not in INLINE)
             words = min(len(text.split(None, MAX_WORDS)), MAX_WORDS)
             blocks.append(Block(text, parent,
                                 words + IN_CONTENT * inside + PARAGRAPH * bool(re.fullmatch("p|h[1-6]|pre|blockquote", tag)),
-                                PLAIN + MARKED * marked + LINKED * min(linked, len(text)) // len(text)))
+                                PLAIN + LINKED * min(linked, len(text)) // len(text)))
+            marks.append(mark)
         pieces.clear()
         linked = 0
 
@@ -84,13 +90,37 @@ def page_blocks(page: str) -> list[Block]:
             if tag not in INLINE:
                 _end_open_paragraph(stack, tag)
             names = {tag} | {w for groups in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-            _, _, marked, inside = stack[-1]
+            _, _, mark, inside = stack[-1]
             made += 1
-            marked = marked or bool(names & BOILERPLATE) or tag == "header" and not inside
-            stack.append((tag, made, marked, inside or bool(names & CONTENT)))
+            if tag not in ("html", "body"):
+                if names & BOILERPLATE or tag == "header" and not inside:
+                    around[made], mark, inside = mark, made, False
+                inside = inside or bool(names & CONTENT)
+            stack.append((tag, made, mark, inside))
     pieces.append(page[at:])
     close_block()
-    return blocks
+    marked = _marked(blocks, marks, around)
+    return [b._replace(boilerplate=b.boilerplate + MARKED * m) for b, m in zip(blocks, marked)]
+
+
+def _marked(blocks: list[Block], marks: list[int], around: dict[int, int]) -> list[bool]:
+    """Whether a mark holds for each block, given its innermost marked element.
+
+    `around` has the next marked element outside each; 0 stands for none.  The search for the
+    frame goes outward from the element with the most text of its own; what lies around the
+    frame is part of it.
+    """
+    size = dict.fromkeys(around, 0)
+    for b, mark in zip(blocks, marks):
+        size[mark] += len(b.text)
+    chain = [max(around, key=lambda mark: size[mark] if mark else -1)]
+    while chain[-1]:
+        chain.append(around[chain[-1]])
+    outside = sum(size[mark] for mark in chain)
+    while size[chain[0]] <= FRAME_SHARE * outside and chain[0]:
+        outside -= size[chain.pop(0)]
+    frame = {0, *chain}
+    return [mark not in frame for mark in marks]
 
 
 def _end_open_paragraph(stack: list, tag: str) -> None:
