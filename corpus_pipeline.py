@@ -15,7 +15,7 @@ from valuator.llm.mixing import mixed_documents
 from valuator.llm.passages import without_repeated_passages
 from valuator.llm.quality import good_documents
 from valuator.llm.simhash import without_near_duplicates
-from valuator.llm.tokenization import encoded
+from valuator.llm.tokenization import decoded, encoded
 from valuator.sources.tables import read_table
 
 
@@ -40,9 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token numbers of each document, as unsigned 32-bit integers."""
-    return encoded(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token numbers of each document, as unsigned 32-bit integers, and the digest of the text that they spell."""
+    return decoded(encoded(docs.select("doc_id", "source", "text"))).select(
+        "doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

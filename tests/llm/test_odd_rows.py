@@ -50,7 +50,13 @@ def test_empty_table_gives_an_empty_result(odd, name):
 
 def test_pipeline_runs_on_odd_rows(spark, odd, tmp_path):
     odd.write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "source", "n_tokens", "ids"]
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "source", "n_tokens", "ids", "decoded_sha256"]
+
+
+def test_encoded_texts_decode_to_themselves(spark, odd):
+    out = corpus_pipeline.encode_texts(spark, odd, "").select("doc_id", "decoded_sha256")
+    want = odd.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
+    assert sorted(out.collect()) == sorted(want.collect())
 
 
 def test_one_row_of_each_group_reaches_the_mix_once(spark):
