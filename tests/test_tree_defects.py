@@ -65,3 +65,12 @@ def test_looping_children_stop_the_walk(spark):
     df = spark.createDataFrame([(0, [-1.0]), (1, [1.0])], "listing_id int, features array<float>")
     got = sorted((r[0], r[2]) for r in TR.score_vectors(df, model).collect())
     assert got == [(0, 5.0), (1, 0.0)]
+
+
+def test_depth_of_deep_trees_and_of_loops(spark):
+    deep = [("deep", 1, 0, i, "x" if i < 66 else None, i + 1 if i < 66 else None, 999) for i in range(67)]
+    loop = [("loop", 1, 0, i, "x", (i + 1) % 3, 999) for i in range(3)]
+    df = spark.createDataFrame([(*r, 0.5) for r in deep + loop], "name string, version int, tree_id int, node_id int, "
+                               "feature string, left_child int, right_child int, base_score double")
+    got = {r.name: r.max_depth for r in TR.tree_model_stats(df).collect()}
+    assert got == {"deep": 66, "loop": 3}

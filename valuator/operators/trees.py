@@ -15,6 +15,7 @@ only the model crosses the driver, after its node count has been checked.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -193,22 +194,22 @@ def _version_nodes(tree_nodes: DataFrame) -> DataFrame:
 def tree_model_stats(tree_nodes: DataFrame) -> DataFrame:
     """Per version: trees, nodes, leaves, depth, base score and features used.
 
-    Depth is found by walking from the roots one level per join; the number of
-    joins is bounded by the depth of the deepest tree, never by the row count.
+    Depth is found by walking from the roots one level per join, until no node is
+    left.  A walk with more steps than its tree has nodes runs in a loop and ends there.
     """
     nodes = _version_nodes(tree_nodes)
     keys = ["name", "version", "tree_id"]
     edges = (nodes.where(F.col("feature").isNotNull())
              .select(*keys, "node_id", F.explode(F.array("left_child", "right_child")).alias("child")))
-    level = nodes.where(F.col("node_id") == 0).select(*keys, "node_id", F.lit(0).alias("depth"))
-    depths = level
-    for d in range(1, 64):
-        nxt = (level.join(edges, keys + ["node_id"])
-               .select(*keys, F.col("child").alias("node_id"), F.lit(d).alias("depth")))
-        if nxt.limit(1).count() == 0:
+    sizes = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    level = nodes.where(F.col("node_id") == 0).join(sizes, keys).select(*keys, "node_id", "size")
+    depths = level.select("name", "version", F.lit(0).alias("depth"))
+    for d in count(1):
+        level = (level.where(F.col("size") >= d).join(edges, keys + ["node_id"])
+                 .select(*keys, F.col("child").alias("node_id"), "size").distinct().checkpoint())
+        if level.isEmpty():
             break
-        depths = depths.unionByName(nxt)
-        level = nxt
+        depths = depths.unionByName(level.select("name", "version", F.lit(d).alias("depth")).distinct())
     max_depth = depths.groupBy("name", "version").agg(F.max("depth").alias("max_depth"))
     stats = nodes.groupBy("name", "version").agg(
         F.count_distinct("tree_id").cast("int").alias("n_trees"),
