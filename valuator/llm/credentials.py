@@ -106,5 +106,5 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets of every document; each document counts as a repository of its source."""
+    """Secrets of every document; each distinct text counts as a repository of its source."""
     return secret_report(read_table(spark, source_dir, "documents"))
