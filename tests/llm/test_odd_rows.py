@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from valuator.llm import (
-    counts, credentials, exact, mixing, pages, passages, quality, simhash, tokenization, toxicity,
+    alignment, counts, credentials, exact, language, mixing, pages, passages, quality, search, simhash, tokenization, toxicity,
 )
 import corpus_pipeline
 
@@ -26,8 +26,11 @@ OPERATORS = {
     "codec": tokenization.token_digests,
     "toxicity": lambda d: toxicity.scored(d, toxicity.ToxicityModel(["idiot"], [3.0, 1.0], [-2.0, 1.0, 0.1, 1.0])),
     "pages": lambda d: pages.extracted(d, "text", "main"),
+    "search": lambda d: search.ranked(d, d, item_col="doc_id"),
+    "language": lambda d: language.scored(d, F.col("doc_id") != 3),
+    "alignment": lambda d: alignment.token_links(d)[0],
 }
-DROPS_ROWS = {"mixed", "good"}
+DROPS_ROWS = {"mixed", "good", "search"}
 
 
 @pytest.fixture(scope="module")

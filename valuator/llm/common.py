@@ -44,3 +44,20 @@ def kept_by_worker(box: dict[str, Any], make: type) -> Any:
     if "made" not in box:
         box["made"] = make(box["from"])
     return box["made"]
+
+
+def most_frequent(counts: DataFrame, most: int, column: str = "n") -> Column:
+    """A condition on the rows of `counts`: the highest numbers in `column`, `most` rows at most.
+
+    Counts are grouped by size, a quarter of an octave each, so the driver gets under 300
+    rows.  What the condition picks may be broadcast; the rest, by definition spread over
+    many rare values, can be joined without a hot key.
+    """
+    size = F.floor(F.log2(column) * 4)
+    room, floor = most, 1 << 31
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        floor = row["size"]
+    return size >= floor
