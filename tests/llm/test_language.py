@@ -28,7 +28,8 @@ def test_filter_gives_counts_back():
     rng = np.random.default_rng(1)
     keys = language.mixed(np.arange(1, 20_001, dtype=np.uint64))
     counts = rng.geometric(0.3, 20_000) ** 3
-    part = language.CountFilter(1, [(0, language._block_bits(keys[:10_000], counts[:10_000]))])
+    bits = language._block_bits(keys[:10_000], counts[:10_000])
+    part = language.CountFilter((1, {0: len(bits)}, bits))
     want = np.searchsorted(language.FLOORS, counts, side="right")
     want[10_000:] = 0
     found = part.levels(keys)

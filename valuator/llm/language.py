@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuator.llm.common import BLANKS, most_frequent, numbered, stored, text_of
+from valuator.llm.common import BLANKS, kept_by_worker, most_frequent, numbered, stored, text_of
 from valuator.sources.tables import read_table
 
 #: How much the single word counts beside the pair: as many sightings of the word before it.
@@ -36,7 +36,7 @@ PART_BYTES = 128 << 20
 #: Words whose exact counts are broadcast; those of rarer words are joined.
 FREQUENT_WORDS = 1_000_000
 #: Text that is hashed at once, and n-grams that a task adds up before it hands them on.
-SLICE_BYTES, PENDING = 4 << 20, 3_000_000
+SLICE_BYTES, PENDING = 1 << 20, 3_000_000
 
 U = np.uint64
 STEP = U(0x9E3779B97F4A7C15)
@@ -149,16 +149,16 @@ def _block_bits(keys: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class CountFilter:
-    """Some blocks of the filter; n-grams of other blocks have level 0."""
+    """Some blocks of the filter, as (all blocks, bytes of each held block, their bits); n-grams of others have level 0."""
 
-    def __init__(self, blocks: int, part: list[tuple[int, bytes]]):
-        self.blocks = blocks
-        self.bits = np.frombuffer(b"".join(bits for _, bits in part), np.uint8)
-        self.start, self.size = np.zeros(blocks, U), np.zeros(blocks, U)
+    def __init__(self, part: tuple[int, dict[int, int], bytes]):
+        self.blocks, held, bits = part
+        self.bits = np.frombuffer(bits, np.uint8)
+        self.start, self.size = np.zeros(self.blocks, U), np.zeros(self.blocks, U)
         end = 0
-        for block, bits in part:
-            self.start[block], self.size[block] = end * 8, len(bits) * 8
-            end += len(bits)
+        for block, size in held.items():
+            self.start[block], self.size[block] = end * 8, size * 8
+            end += size
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by asking for one level after another."""
@@ -246,14 +246,17 @@ def _levels(rows: DataFrame, filters: DataFrame, blocks: int) -> DataFrame:
         room -= size
     found = []
     for held in parts:
+        table = filters.where(F.col("block").isin(held)).select("block", "bits").toArrow()
+        sizes = dict(zip(table["block"].to_pylist(), pc.binary_length(table["bits"]).to_pylist()))
         shared = rows.sparkSession.sparkContext.broadcast(
-            CountFilter(blocks, filters.where(F.col("block").isin(held)).select("block", "bits").collect()))
+            {"from": (blocks, sizes, b"".join(x.as_buffer() for x in table["bits"]))})
+        del table
 
         def ask(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
+            hashes, counts = WordHashes(), kept_by_worker(shared.value, CountFilter)
             for batch in _slices(batches):
                 tokens, n = hashes.tokens(batch.column("text"))
-                single, double = (shared.value.levels(keys).tobytes() for keys in (tokens, pairs(tokens)))
+                single, double = (counts.levels(keys).tobytes() for keys in (tokens, pairs(tokens)))
                 ends = np.append(0, np.cumsum(n))
                 levels = [single[a:b] + double[a:b] for a, b in zip(ends, ends[1:])]
                 yield pa.record_batch([batch.column("row"), pa.array(levels, pa.binary())], names=["row", "levels"])
