@@ -6,10 +6,8 @@ plus one `base_score`.  A row goes to `left_child` when its feature value is
 `<= threshold` (NaN and null go left); the prediction is `base_score` plus one
 leaf value per tree.
 
-Scoring is compiled into one Spark expression (nested CASE per tree) so that it
-runs inside whole-stage code generation.  Ensembles too large for expression
-code fall back to a vectorised NumPy traversal over Arrow batches.  Either way
-only the model crosses the driver, after its node count has been checked.
+Rows are scored by a vectorised NumPy walk over Arrow batches.  Only the model
+crosses the driver, after its node count has been checked.
 """
 
 from __future__ import annotations
@@ -228,9 +226,9 @@ def rmse_by_round(vectors: DataFrame, model: TreeEnsemble, label_col: str,
                   features_col: str = "features", every: int = 50) -> DataFrame:
     """(round, rmse): error after trees 0..k for k = 0, every, 2*every, ... and the last.
 
-    Each task walks its rows through the trees once and emits the running
-    prediction at every reported round; Spark then averages the squared errors
-    in one aggregate.
+    Each task walks its rows through the trees once and adds up the squared errors of
+    every reported round, so a few numbers per batch are left to sum.  Rows without a
+    label do not count.
     """
     tree_ids = sorted(model.trees)
     if not tree_ids:
@@ -238,29 +236,18 @@ def rmse_by_round(vectors: DataFrame, model: TreeEnsemble, label_col: str,
     rounds = sorted({k for k in range(0, len(tree_ids), every)} | {tree_ids[-1]})
     width = len(model.features)
     upto = np.array([[1.0 if t <= k else 0.0 for k in rounds] for t in tree_ids])
-    schema = T.StructType([T.StructField("y", T.DoubleType()),
-                           T.StructField("preds", T.ArrayType(T.DoubleType()))])
-    arrow_schema = pa.schema([pa.field("y", pa.float64()), pa.field("preds", pa.list_(pa.float64()))])
 
     def run(batches):
-        for b in batches:
-            n = b.num_rows
-            if n == 0:
-                continue
-            X = _features_matrix(b, features_col, width)
-            V = np.stack([model.trees[t]["value"][leaf_index(model.trees[t], X)]
-                          for t in tree_ids], axis=1)
-            out = model.base_score + V @ upto
-            preds = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, n * len(rounds) + 1, len(rounds), dtype=np.int32)),
-                pa.array(out.reshape(-1)))
-            y = b.column(b.schema.get_field_index("y")).cast(pa.float64())
-            yield pa.RecordBatch.from_arrays([y, preds], schema=arrow_schema)
-
-    per_row = (vectors.select(F.col(label_col).cast("double").alias("y"), features_col)
-               .mapInArrow(run, schema))
-    row = per_row.agg(*[F.sqrt(F.avg(F.pow(F.col("y") - F.col("preds")[j], 2))).alias(f"r{j}")
-                        for j in range(len(rounds))])
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("round"), F.col(f"r{j}").alias("rmse")) for j, k in enumerate(rounds)
-    ])).alias("x")).select(F.col("x.round").cast("int").alias("round"), "x.rmse")
+        for whole in batches:
+            for i in range(0, whole.num_rows, 2000):
+                b = whole.slice(i, 2000)
+                X = _features_matrix(b, features_col, width)
+                y = b.column(b.schema.get_field_index("y")).to_numpy(zero_copy_only=False).astype(np.float64)
+                V = np.stack([model.trees[t]["value"][leaf_index(model.trees[t], X)] for t in tree_ids], axis=1)
+                squares = (y[:, None] - (model.base_score + V @ upto)) ** 2
+                yield pa.record_batch([pa.array(rounds, pa.int32()), squares.sum(axis=0), pa.array([len(y)] * len(rounds), pa.int64())],
+                                      names=["round", "squares", "n"])
+
+    return (vectors.select(F.col(label_col).cast("double").alias("y"), features_col).where("y IS NOT NULL")
+            .mapInArrow(run, "round int, squares double, n long")
+            .groupBy("round").agg(F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuator.functions.text import clean_category
 from valuator.operators import listings as L
 from valuator.operators.ranks import exact_medians
 from valuator.plans.common import clean_current, current, raw_listings
@@ -114,3 +115,18 @@ def approx_distinct_values(spark: SparkSession, source_dir: str, rsd: float = 0.
     return agg.select("manufacturer", "n_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("n_distinct_approx")) for c in others
     ])).alias("x")).select("manufacturer", "x.feature", "x.n_distinct_approx", "n_rows")
+
+
+def listing_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Placeholder prices (0 to 9) and absurd ones (above 10^8) per manufacturer: how many
+    there are, what they do to the mean price, and which share of all squared distance
+    from the overall mean they hold, the error that training tries hardest to reduce."""
+    rows = L.labelled(current(spark, source_dir)).select(clean_category("manufacturer").alias("manufacturer"), "price")
+    mean, squares = rows.agg(F.avg("price"), F.var_pop("price") * F.count("price")).first()
+    price = F.col("price")
+    placeholder, extreme = price.between(0, 9), price > 1e8
+    distance = F.pow(price - F.lit(mean), 2)
+    return rows.groupBy("manufacturer").agg(
+        F.count("*").alias("n_labelled"), F.count_if(placeholder).alias("n_placeholder"), F.count_if(extreme).alias("n_extreme"),
+        F.avg("price").alias("mean_price"), F.avg(F.when(~(placeholder | extreme), price)).alias("mean_price_kept"),
+        F.try_divide(F.sum(F.when(placeholder | extreme, distance).otherwise(0.0)), F.lit(squares)).alias("squared_error_share"))

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuator.functions.text import clean_category
+from valuator.operators import listings as L
 from valuator.operators import requests as Q
-from valuator.plans.common import load_version, score_clean, table
-from valuator.spec import CATEGORICAL, DEFAULT_MODEL, DEFAULT_VERSION
+from valuator.operators.distributions import category_distance, number_distance
+from valuator.plans.common import clean_current, load_version, score_clean, table
+from valuator.spec import CATEGORICAL, DEFAULT_MODEL, DEFAULT_VERSION, NUMERIC, UNKNOWN
 
 SCORED_COLUMNS = ["request_id", "row_index", "endpoint", "name", "version", "predicted_price"]
 
@@ -173,6 +175,34 @@ def request_category_drift(spark: SparkSession, source_dir: str, name: str = DEF
                     (F.col("n_unseen") / F.col("n_rows")).alias("share")))
 
 
+def _value_counts(rows: DataFrame, keys: list[str], features: tuple[str, ...], kind: str) -> DataFrame:
+    """How often each value of each feature occurs: keys, `feature`, `value`, `n`."""
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(kind).alias("value")) for c in features])
+    return rows.select(*keys, F.inline(values)).groupBy(*keys, "feature", "value").agg(F.count("*").alias("n"))
+
+
+def request_input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the inputs of requests have moved from the labelled current listings, per
+    endpoint, month of sending and feature: share of missing values on both sides, and a
+    distance from 0 (same distribution) to 1 (nothing in common)."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / F.lit(86400)).cast("int"))
+    rows = Q.bind_features(decoded_rows(validated_requests(_requests(spark, source_dir))))
+    rows = rows.withColumns({c: clean_category(c) for c in CATEGORICAL}).withColumn("month", F.trunc(day, "month"))
+    listed = L.labelled(clean_current(spark, source_dir))
+    keys, parts = ["endpoint", "month"], []
+    for features, kind, distance in ((CATEGORICAL, "string", category_distance), (NUMERIC, "double", number_distance)):
+        missing = F.col("value").isNull() | (F.isnan("value") if kind == "double" else F.col("value") == UNKNOWN)
+        share = (F.sum(F.when(missing, F.col("n")).otherwise(0)) / F.sum("n"))
+        # Counts are far fewer than rows; written once, as several steps read them.
+        sent, known = (_value_counts(df, by, features, kind).checkpoint() for df, by in ((rows, keys), (listed, [])))
+        present = (lambda df: df.where(~missing)) if kind == "double" else (lambda df: df)
+        parts.append(sent.groupBy(*keys, "feature").agg(F.sum("n").alias("n_rows"), share.alias("missing_share"))
+                     .join(known.groupBy("feature").agg(share.alias("baseline_missing_share")), "feature", "left")
+                     .join(distance(present(sent), present(known), keys), [*keys, "feature"], "left"))
+    return parts[0].unionByName(parts[1]).select(
+        *keys, "feature", "n_rows", "missing_share", "baseline_missing_share", "distance")
+
+
 # Requests that arrive later than this after sending count as late.
 LATENESS_SECONDS = 24 * 3600
 

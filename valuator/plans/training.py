@@ -70,6 +70,11 @@ def prepare(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed:
         med_rows = fit_rows
     else:
         fit_rows, med_rows = labelled, clean
+    return prepare_rows(split, fit_rows, med_rows)
+
+
+def prepare_rows(split: DataFrame, fit_rows: DataFrame, med_rows: DataFrame) -> Prepared:
+    """Encode and assemble cleaned rows with a `split`, with the vocabulary of `fit_rows` and the medians of `med_rows`."""
     med = exact_medians(med_rows, list(NUMERIC))
     medians = {}
     for c in NUMERIC:
@@ -80,7 +85,7 @@ def prepare(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed:
     enc = E.encode_ordinal(split, vocab, CATEGORICAL)
     # The learner samples rows and bins by their place, so places depend on the
     # data alone: partitions by row count, rows in them by key.
-    parts = labelled.count() // ROWS_PER_PARTITION + 1
+    parts = split.count() // ROWS_PER_PARTITION + 1
     data = (E.assemble_features(enc, model_positions(), medians)
             .withColumn("label", F.col("price"))
             .repartition(parts, "listing_id").sortWithinPartitions("listing_id").checkpoint())
@@ -117,25 +122,27 @@ def train_gbt(spark: SparkSession, source_dir: str, params: B.BoostingParams = B
 def train_price_model(spark: SparkSession, source_dir: str,
                       params: B.BoostingParams = B.BoostingParams(), test_size: float = 0.2,
                       seed: int = 42, output_dir: str | None = None,
-                      experiment: str = "used_car_price") -> DataFrame:
+                      experiment: str = "used_car_price", version: str | None = None) -> DataFrame:
     """Train, measure, store the model and record the run.
 
     Writes under `output_dir`: `model/` (MLlib model plus the three model
     tables and an input example), `runs/` (one appended run row), `reports/`
     (validation curve, importances, SHAP summary of a sample of test rows,
-    residual profile and actual-versus-predicted grid).  Returns the run row:
-    sizes and hold-out metrics rounded as logged.
+    residual profile and actual-versus-predicted grid).  The model tables carry
+    `version`, by default the run's id.  Returns the run row: sizes and hold-out
+    metrics rounded as logged.
     """
     out = output_dir or new_output_dir(spark, "train_price_model")
     run_id = uuid.uuid4().hex
+    version = version or run_id
     started = datetime.now(timezone.utc)
     prepared = prepare(spark, source_dir, test_size, seed)
     data = prepared.data.select("listing_id", "split", "features", "label")
     model = B.fit_gbt(data.where(F.col("split") == "train"), params)
     features = [f for f, _ in prepared.positions]
     model_dir = os.path.join(out, "model")
-    nodes = B.export_nodes(spark, model, features, model_dir, MODEL_NAME, run_id)
-    stored = model_tables(spark, prepared, nodes, model_dir, MODEL_NAME, run_id)
+    nodes = B.export_nodes(spark, model, features, model_dir, MODEL_NAME, version)
+    stored = model_tables(spark, prepared, nodes, model_dir, MODEL_NAME, version)
     (S.input_example(prepared.data.where(F.col("split") == "train")).select("listing_id", *FEATURES, "features")
      .write.mode("overwrite").parquet(os.path.join(model_dir, "input_example.parquet")))
 

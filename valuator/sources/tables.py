@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,34 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared folder."""
     return os.path.join(shared_dir(spark), "valuator", job, uuid.uuid4().hex)
+
+
+def written_before(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What earlier runs appended at `path`; an empty table if there was none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def claimed_number(spark: SparkSession, folder: str, first: int, step: int = 1) -> int:
+    """The first of `first`, `first + step`, ... that nobody has claimed in `folder`, claimed for the caller.
+
+    A claim is a file that its file system creates for one caller only.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    number = first
+    while True:
+        claim = jvm.org.apache.hadoop.fs.Path(path, str(number))
+        try:
+            files.create(claim, False).close()
+            return number
+        except Exception:
+            if not files.exists(claim):
+                raise
+        number += step
