@@ -62,12 +62,26 @@ def test_stream_keeps_requests_whatever_the_order_of_files(spark, tmp_path):
         file = next((tmp_path / f"part{i}").glob("*.parquet"))
         shutil.copy(file, log / f"{i}.parquet")
         serve.start_serving(spark, str(log), src, out, checkpoint, max_files_per_trigger=1).awaitTermination()
-    got = serve.read_output(spark, out, "predictions", ["request_id", "row_index"]).select(
+    got = serve.read_output(spark, out, "predictions").select(
         "request_id", "row_index", "predicted_price")
     want = score_requests_batch(spark, src).select(*got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_copies_in_later_batches_are_not_scored_again(spark, tmp_path):
+    """The log arrives three times, with restarts in between; the stored files hold each row once."""
+    src, log, out = data_dir("sf0.001"), tmp_path / "requests", str(tmp_path / "out")
+    log.mkdir()
+    for i in range(3):
+        shutil.copy(os.path.join(src, "score_requests.parquet"), log / f"{i}.parquet")
+        serve.start_serving(spark, str(log), src, out, str(tmp_path / "checkpoint")).awaitTermination()
+    stored = spark.read.parquet(os.path.join(out, "predictions"))
+    want = score_requests_batch(spark, src)
+    assert sorted(map(tuple, stored.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    errors = spark.read.parquet(os.path.join(out, "errors"))
+    assert errors.count() == errors.select("request_id").distinct().count() > 0
+
+
 @pytest.mark.parametrize("cores", [2, 5])
 def test_training_does_not_depend_on_how_rows_arrive(spark, tmp_path, cores):
     """Equal predictions whatever the partitions of the listings."""

@@ -65,14 +65,14 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     q = serve.start_serving(spark, os.path.join(src, "score_requests.parquet"), src, out, ckpt)
     q.awaitTermination()
-    first = serve.read_output(spark, out, "predictions", ["request_id", "row_index"]).select(*RP.SCORED_COLUMNS)
+    first = serve.read_output(spark, out, "predictions").select(*RP.SCORED_COLUMNS)
     # Compared as exact multisets of rows.
     assert sorted(first.collect()) == sorted(batch.collect())
     raw_rows = spark.read.parquet(os.path.join(out, "predictions")).count()
     q = serve.start_serving(spark, os.path.join(src, "score_requests.parquet"), src, out, ckpt)
     q.awaitTermination()
     assert spark.read.parquet(os.path.join(out, "predictions")).count() == raw_rows
-    resp = serve.read_output(spark, out, "responses", ["request_id"])
+    resp = serve.read_output(spark, out, "responses")
     valid = RP.request_responses(spark, src)
     assert sorted(resp.select("request_id", "response").collect()) == \
         sorted(valid.select("request_id", "response").collect())

@@ -46,10 +46,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "valuator", job, uuid.uuid4().hex)
 
 
-def written_before(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def written_before(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """What earlier runs appended at `path`; an empty table if there was none."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -5,10 +5,12 @@ per request_id, validates and decodes the payloads, scores every data row with
 the endpoint's pinned model version and writes three outputs, each into a
 folder named by the batch id: scored rows, error rows and JSON responses.
 Writing a batch replaces its own folder, so a batch replayed after a restart
-from the checkpoint leaves exactly one copy.  The stream keeps no state and no
-watermark, so files may arrive in any order and no request is ever too late;
-copies of a request that land in different batches produce identical rows,
-which `read_output` collapses by key.
+from the checkpoint leaves exactly one copy.
+
+A redelivered request repeats its row, sending time included.  The ids of all
+requests seen are therefore stored by sending day, and a batch looks up its own days
+only: a copy that an earlier batch has handled is left out.  The stream has no
+watermark, so files may arrive in any order and no request is ever too late.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuator.operators import requests as Q
 from valuator.plans import requests as RP
 from valuator.plans.common import load_version
-from valuator.sources.tables import new_output_dir
+from valuator.sources.tables import new_output_dir, written_before
 from valuator.spec import DEFAULT_MODEL, DEFAULT_VERSION
 
 
@@ -30,6 +33,18 @@ def _pins(endpoint_versions, default):
     return pins | {tuple(map(str, default))}
 
 
+def _unseen(spark: SparkSession, batch: DataFrame, batch_id: int, index: str) -> DataFrame:
+    """The requests of a batch that no earlier batch has seen; `index` holds those ids by sending day.
+
+    What the batch itself has written there before a restart does not count.
+    """
+    requests = batch.withColumn("day", F.floor(F.unix_seconds("sent_at") / F.lit(86400)).cast("int"))
+    days = ",".join(sorted(str(r.day) for r in requests.select("day").distinct().collect()))
+    schema = T.StructType([batch.schema["request_id"], T.StructField("day", T.IntegerType()), T.StructField("batch", T.LongType())])
+    seen = written_before(spark, f"{index}/day={{{days}}}", schema, basePath=index).where(F.col("batch") < batch_id)
+    return requests.join(seen.select("request_id", "day"), ["request_id", "day"], "left_anti").select(*batch.columns, "day")
+
+
 def start_serving(spark: SparkSession, requests_path: str, models_dir: str, output_dir: str,
                   checkpoint_dir: str, endpoint_versions: dict | None = None,
                   default: tuple[str, str] = (DEFAULT_MODEL, DEFAULT_VERSION),
@@ -54,9 +69,15 @@ def start_serving(spark: SparkSession, requests_path: str, models_dir: str, outp
     stored = {p: load_version(spark, models_dir, *p) for p in sorted(_pins(endpoint_versions, default))}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = RP.validated_requests(batch).persist()
+        if batch.isEmpty():
+            return
+        index = os.path.join(output_dir, "seen")
+        unseen = _unseen(spark, batch, batch_id, index).persist()
+        validated = RP.validated_requests(unseen.drop("day")).persist()
         try:
             target = f"batch_id={batch_id}"
+            (unseen.select("request_id", "day", F.lit(batch_id).cast("long").alias("batch")).distinct()
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(index))
             (validated.where(F.col("error").isNotNull())
              .select("request_id", "endpoint", "error", "received_at")
              .write.mode("overwrite").parquet(os.path.join(output_dir, "errors", target)))
@@ -70,6 +91,7 @@ def start_serving(spark: SparkSession, requests_path: str, models_dir: str, outp
             scored.unpersist()
         finally:
             validated.unpersist()
+            unseen.unpersist()
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir)
@@ -81,10 +103,9 @@ def start_serving(spark: SparkSession, requests_path: str, models_dir: str, outp
     return writer.start()
 
 
-def read_output(spark: SparkSession, output_dir: str, kind: str, key: list[str]) -> DataFrame:
-    """One output of the stream, one row per key whatever the batch boundaries."""
-    path = os.path.join(output_dir, kind)
-    return spark.read.parquet(path).drop("batch_id").dropDuplicates(key)
+def read_output(spark: SparkSession, output_dir: str, kind: str) -> DataFrame:
+    """One output of the stream: `predictions`, `errors` or `responses`."""
+    return spark.read.parquet(os.path.join(output_dir, kind)).drop("batch_id")
 
 
 def _run(spark: SparkSession, source_dir: str, endpoint_versions=None) -> str:
@@ -103,7 +124,7 @@ def serve_requests_stream(spark: SparkSession, source_dir: str,
     """Run the scoring stream over the request log to its end and return its
     scored rows (one per valid request and data row)."""
     out = _run(spark, source_dir, endpoint_versions)
-    return read_output(spark, out, "predictions", ["request_id", "row_index"]) \
+    return read_output(spark, out, "predictions") \
         .select(*RP.SCORED_COLUMNS)
 
 
@@ -111,7 +132,7 @@ def stream_scoring_volume(spark: SparkSession, source_dir: str,
                           endpoint_versions: dict | None = None) -> DataFrame:
     """Scored rows and mean prediction per endpoint and UTC day of sending."""
     out = _run(spark, source_dir, endpoint_versions)
-    scored = read_output(spark, out, "predictions", ["request_id", "row_index"])
+    scored = read_output(spark, out, "predictions")
     return volume(scored)
 
 
