@@ -88,6 +88,21 @@ def test_article_without_surroundings():
     assert pages.main_text(page) == "Head & line First bold text Second, linked part."
 
 
+def test_longer_surroundings_do_not_displace_an_article():
+    """Comments and a sidebar of ten times the article, long menus, and elements with names of their own."""
+    rng = random.Random(6)
+    text, other = _prose(rng, 60), [_prose(rng, 60) for _ in range(10)]
+    comments = "".join(f'<div class="comment"><div class="comment-content"><p>{t}</p></div></div>' for t in other)
+    sidebar = "<div class='sidebar'>" + "".join(f"<p>{t}</p>" for t in other) + "</div>"
+    menu = "<nav><ul>" + "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in WORDS[:30]) + "</ul></nav>"
+    assert pages.main_text(f"<article><p>{text}</p></article><section id='comments'>{comments}</section>") == text
+    assert pages.main_text(f"<h1>Head</h1><p>{text}</p>{comments}{sidebar}") == f"Head {text}"
+    assert pages.main_text(f"<body>{sidebar}<main><p>{text}</p></main>{sidebar}</body>") == text
+    for article in ("<p>Short.</p>", "<article><p>Short.</p></article>", "<main>Short.</main>"):
+        assert pages.main_text(f"{menu}{article}<footer>Site</footer>") == "Short."
+    assert pages.main_text(f"<article><title-bar>Top</title-bar><p>{text}</p></article>") == f"Top {text}"
+
+
 def test_cut_is_minimal():
     rng = random.Random(8)
     for _ in range(60):

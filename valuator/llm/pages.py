@@ -20,7 +20,7 @@ from valuator.llm.common import text_of
 from valuator.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|template|noscript|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|template|noscript|svg|textarea|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>
     |<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -34,11 +34,8 @@ BOILERPLATE = frozenset("nav footer aside form menu dialog button ad ads advert
                         "subscribe toolbar widget".split())
 CONTENT = frozenset("article main content entry post story".split())
 #: Evidence in arbitrary whole units.
-MARKED, IN_CONTENT, PARAGRAPH, MAX_WORDS, PLAIN, LINKED = 60, 40, 15, 30, 10, 60
+MARKED, IN_CONTENT, PARAGRAPH, MAX_WORDS, PLAIN, LINKED = 60, 40, 25, 30, 10, 60
 NEXT_TO, SAME_PARENT = 6, 6
-#: An element with over so large a share of the text in it and around it, other marked elements left
-#: out, is the page's frame, whatever its names say.
-FRAME_SHARE = 0.8
 
 
 class Block(NamedTuple):
@@ -51,8 +48,9 @@ class Block(NamedTuple):
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, with their evidence; markup errors are tolerated."""
     blocks: list[Block] = []
-    marks: list[int] = []
+    marks: list[tuple[int, bool]] = []
     around = {0: 0}
+    hearts: dict[str, list[int]] = {"article": [], "heading": []}
     stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
     pieces: list[str] = []
     linked = made = at = 0
@@ -64,9 +62,9 @@ def page_blocks(page: str) -> list[Block]:
             tag, parent, mark, inside = next(e for e in reversed(stack) if e[0] not in INLINE)
             words = min(len(text.split(None, MAX_WORDS)), MAX_WORDS)
             blocks.append(Block(text, parent,
-                                words + IN_CONTENT * inside + PARAGRAPH * bool(re.fullmatch("p|h[1-6]|pre|blockquote", tag)),
+                                words + PARAGRAPH * bool(re.fullmatch("p|h[1-6]|pre|blockquote", tag)),
                                 PLAIN + LINKED * min(linked, len(text)) // len(text)))
-            marks.append(mark)
+            marks.append((mark, inside))
         pieces.clear()
         linked = 0
 
@@ -96,31 +94,29 @@ def page_blocks(page: str) -> list[Block]:
                 if names & BOILERPLATE or tag == "header" and not inside:
                     around[made], mark, inside = mark, made, False
                 inside = inside or bool(names & CONTENT)
+                if re.fullmatch("article|main|h[1-6]", tag):
+                    hearts["heading" if tag[0] == "h" else "article"].append(mark)
             stack.append((tag, made, mark, inside))
     pieces.append(page[at:])
     close_block()
-    marked = _marked(blocks, marks, around)
-    return [b._replace(boilerplate=b.boilerplate + MARKED * m) for b, m in zip(blocks, marked)]
+    frame = _frame(hearts["article"] or hearts["heading"] or [mark for mark, _ in marks], around)
+    return [b._replace(boilerplate=b.boilerplate + MARKED) if mark not in frame else b._replace(content=b.content + IN_CONTENT * inside)
+            for b, (mark, inside) in zip(blocks, marks)]
 
 
-def _marked(blocks: list[Block], marks: list[int], around: dict[int, int]) -> list[bool]:
-    """Whether a mark holds for each block, given its innermost marked element.
+def _frame(hearts: list[int], around: dict[int, int]) -> set[int]:
+    """The marked elements that only frame the page, as all that is at its heart lies inside them.
 
-    `around` has the next marked element outside each; 0 stands for none.  The search for the
-    frame goes outward from the element with the most text of its own; what lies around the
-    frame is part of it.
+    The heart is the article or main element; without one the headings, and without these
+    the text.  `hearts` has the innermost marked element of each, and `around` the next one
+    outside of each; 0 stands for none.
     """
-    size = dict.fromkeys(around, 0)
-    for b, mark in zip(blocks, marks):
-        size[mark] += len(b.text)
-    chain = [max(around, key=lambda mark: size[mark] if mark else -1)]
-    while chain[-1]:
-        chain.append(around[chain[-1]])
-    outside = sum(size[mark] for mark in chain)
-    while size[chain[0]] <= FRAME_SHARE * outside and chain[0]:
-        outside -= size[chain.pop(0)]
-    frame = {0, *chain}
-    return [mark not in frame for mark in marks]
+    chains = []
+    for mark in set(hearts):
+        chains.append([mark])
+        while chains[-1][-1]:
+            chains[-1].append(around[chains[-1][-1]])
+    return {0, *min(chains, key=lambda chain: (len(chain), chain), default=[])}
 
 
 def _end_open_paragraph(stack: list, tag: str) -> None:
