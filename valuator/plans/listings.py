@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuator.functions.text import clean_category
 from valuator.operators import listings as L
 from valuator.operators.ranks import exact_medians
 from valuator.plans.common import clean_current, current, raw_listings
-from valuator.spec import CATEGORICAL, NUMERIC
+from valuator.spec import CATEGORICAL, NUMERIC, UNKNOWN
 
 
 def cast_numeric_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,3 +130,29 @@ def listing_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("n_labelled"), F.count_if(placeholder).alias("n_placeholder"), F.count_if(extreme).alias("n_extreme"),
         F.avg("price").alias("mean_price"), F.avg(F.when(~(placeholder | extreme), price)).alias("mean_price_kept"),
         F.try_divide(F.sum(F.when(placeholder | extreme, distance).otherwise(0.0)), F.lit(squares)).alias("squared_error_share"))
+
+
+def comparable_prices(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Market price of each current listing: the median price of the same make and model,
+    at most a year apart, posted in the `days` before it.
+
+    Cars are dealt out by make, model, year and period of `days`; each offer is a
+    comparable in its own period and the next one, for its own year and those beside it.
+    So even the most traded model is spread over many tasks.
+    """
+    micros = days * 86_400_000_000
+    cars = L.clean_listings(current(spark, source_dir)).withColumns(
+        {"at": F.unix_micros("posted_at"), "year": F.col("year").cast("long")})
+    known = (F.col("manufacturer") != UNKNOWN) & (F.col("model") != UNKNOWN) & F.col("year").isNotNull()
+    keys = ["manufacturer", "model", "year", "period"]
+    period = F.floor(F.col("at") / F.lit(micros))
+    asked = cars.where(known).withColumn("period", period).select(*keys, "at", "listing_id", F.lit(None).cast("double").alias("offer"))
+    near = F.array(*[F.struct((F.col("year") + y).alias("year"), (period + later).alias("period")) for y in (-1, 0, 1) for later in (0, 1)])
+    offers = L.labelled(cars.where(known)).select(F.inline(near), "manufacturer", "model", "at", F.col("price").alias("offer")).select(
+        *keys, "at", F.lit(None).cast("long").alias("listing_id"), "offer")
+    before = Window.partitionBy(*keys).orderBy("at").rangeBetween(-micros, -1)
+    valued = asked.unionByName(offers).withColumns({"n_comparables": F.count("offer").over(before),
+                                                    "market_price": F.percentile("offer", 0.5).over(before)})
+    return (current(spark, source_dir).select("listing_id", "price")
+            .join(valued.where("listing_id IS NOT NULL").select("listing_id", "n_comparables", "market_price"), "listing_id", "left")
+            .select("listing_id", "price", F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"), "market_price"))
