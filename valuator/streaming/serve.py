@@ -76,7 +76,7 @@ def start_serving(spark: SparkSession, requests_path: str, models_dir: str, outp
         validated = RP.validated_requests(unseen.drop("day")).persist()
         try:
             target = f"batch_id={batch_id}"
-            (unseen.select("request_id", "day", F.lit(batch_id).cast("long").alias("batch")).distinct()
+            (unseen.select("request_id", "day", F.lit(batch_id).cast("long").alias("batch")).distinct().repartition("day")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(index))
             (validated.where(F.col("error").isNotNull())
              .select("request_id", "endpoint", "error", "received_at")
