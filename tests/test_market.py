@@ -1,6 +1,7 @@
 """Market prices, price ranges and price curves against plainer computations over the same rows."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -68,3 +69,33 @@ def test_curves_are_means_over_rows_with_one_value_replaced(spark, src):
             changed = rows.copy()
             changed[:, i] = r.number if kind == "numeric" else r.position
             assert r.mean_price == pytest.approx(TR.predict_matrix(stored.model, changed).mean())
+
+
+def test_correlations_leave_out_infinite_inputs(spark, src):
+    stored = load_version(spark, src)
+    vectors = {r.listing_id: r.features for r in assemble_for(clean_current(spark, src), stored).select("listing_id", "features").collect()}
+    long = explain.shap_values(spark, src).toPandas()
+    summary = {r.feature: r["corr"] for r in explain.shap_summary(spark, src).collect()}
+    for i, feature in enumerate(stored.features):
+        own = long[long.feature == feature]
+        x = np.array([vectors[j][i] for j in own.listing_id], np.float64)
+        use = np.isfinite(x)
+        assert feature != "odometer" or not use.all()
+        if summary[feature] is not None:
+            assert summary[feature] == pytest.approx(np.corrcoef(x[use], own.contribution[use])[0, 1])
+
+
+def test_printed_lines(spark, src, cars):
+    found = {r.listing_id: r.line for r in scoring.format_predictions(spark, src).collect()}
+    prices = {r.listing_id: r.predicted_price for r in scoring.score_listings(spark, src).collect()}
+
+    def title(text):
+        return re.sub(r"[^\W\d_]+", lambda m: m[0][0].upper() + m[0][1:].lower(), text)
+
+    def miles(x):
+        return f"{round(x):,}" if math.isfinite(x) else "∞" if x > 0 else "-∞"
+
+    want = {c.listing_id: f"{int(c.year)} {title(c.manufacturer)} {title(c.model)} | {miles(c.odometer)} mi -> ${round(prices[c.listing_id]):,}"
+            for c in cars.itertuples() if not (math.isnan(c.year) or math.isnan(c.odometer))}
+    assert any("∞" in line for line in want.values())
+    assert found == want

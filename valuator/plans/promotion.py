@@ -2,8 +2,8 @@
 
 For each name the candidate is the version with the largest integer value.  It
 passes when it is READY and its stored r2 and mape meet inclusive bounds (NaN
-fails).  A passing candidate is also smoke-scored on a seeded sample of
-current listings, and is promoted only when every prediction is above 0.
+fails).  A passing candidate also prices a few hand-written cars, and is
+promoted only when every price is above 0.
 Promotion appends a champion alias event and three tags to the registry
 output; the old champion otherwise stays.
 """
@@ -17,25 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuator.functions.numbers import round_half_even
-from valuator.operators import metrics as M
 from valuator.operators import registry as R
-from valuator.operators import sampling as S
-from valuator.plans.common import clean_current, load_version, score_clean, score_records, table
+from valuator.plans.common import table
+from valuator.plans.release import smoke_test_versions
 from valuator.sources.tables import new_output_dir
 
-SMOKE_ROWS = 2000
-
-
-def smoke_check(spark: SparkSession, source_dir: str, name: str, version: str,
-                n: int = SMOKE_ROWS, seed: int = 42, records: list[dict] | None = None) -> bool:
-    """Score a seeded sample of current listings, and `records` if given; True when all are above 0."""
-    stored = load_version(spark, source_dir, name, version)
-    sample = S.smallest_by_hash(clean_current(spark, source_dir), "listing_id", n, seed, "smoke")
-    scored = score_clean(sample, stored).select("p")
-    if records:
-        scored = scored.unionByName(score_records(spark, records, stored).select("p"))
-    return bool(M.check_predictions(scored, "p").collect()[0]["passed"])
-
 
 def _written_numbers(spark: SparkSession, path: str) -> DataFrame:
     """`seq` of what earlier runs appended at `path`; nothing if there was none."""
@@ -51,7 +37,7 @@ def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0
                          max_mape: float = 60.0, output_dir: str | None = None,
                          records: list[dict] | None = None) -> DataFrame:
     """For each model name, gate the highest version on its stored metrics and promote
-    it to champion when it passes.  `records` are cars that it must also price above 0."""
+    it to champion when it passes.  It must also price the smoke-test cars, or `records` if given, above 0."""
     versions = table(spark, source_dir, "model_versions")
     metrics = table(spark, source_dir, "run_metrics")
     events = table(spark, source_dir, "alias_events")
@@ -60,16 +46,12 @@ def evaluate_and_promote(spark: SparkSession, source_dir: str, min_r2: float = 0
              .join(R.current_champions(events), "name", "left"))
     # One row per model name: a handful of decisions.
     decisions = gated.collect()
-    with_trees = {(r[0], r[1]) for r in
-                  table(spark, source_dir, "tree_nodes").select("name", "version").distinct().collect()}
-    smoke = {}
-    for r in decisions:
-        if r["passed"]:
-            smoke[r["name"]] = ((r["name"], r["version"]) in with_trees
-                                and smoke_check(spark, source_dir, r["name"], r["version"], records=records))
+    # Versions without trees have no row here.
+    smoke = {(r["name"], r["version"]) for r in smoke_test_versions(spark, source_dir, records)
+             .groupBy("name", "version").agg(F.every("passed").alias("passed")).where("passed").collect()}
     rows = []
     for r in decisions:
-        promoted = bool(r["passed"]) and smoke.get(r["name"], False)
+        promoted = bool(r["passed"]) and (r["name"], r["version"]) in smoke
         rows.append((r["name"], r["version"], r["status"], r["r2"], r["mape"], bool(r["passed"]),
                      promoted, r["version"] if promoted else r["champion"]))
     result = spark.createDataFrame(
