@@ -143,7 +143,7 @@ def _best(postings: DataFrame, plan: tuple, weights: np.ndarray, n: int, total:
         for place, (term, times) in enumerate(leaves):
             using[term].append((place, times))
         best = Ranking(len(queries), most)
-        step = max(1, CELLS // (len(leaves) + len(sums) + len(queries)))
+        step = CELLS // (len(leaves) + len(sums) + len(queries) + 1) + 1
         for whole in batches:
             for at in range(0, whole.num_rows, step):
                 batch = whole.slice(at, step)
