@@ -1,17 +1,18 @@
 """Passages that repeat across documents, cut out but for their first copy.
 
-A passage is a run of whole lines with at least `MIN_WORDS` words.  Its shortest runs of
-that length depend on its own lines only, so they are the same wherever it stands.  Those
-that repeat are extended line by line to both sides, which covers a passage to its edges.
+A passage is a run of whole lines with at least `MIN_WORDS` words.  A rolling hash over the
+hashes of neighbouring lines cuts texts into chunks: each window of that many words has a
+boundary where the hash is smallest.  That depends on the window's own lines only, so a
+passage has the same boundaries wherever it stands, and at least one.  Around boundaries
+that repeat, runs of lines are compared byte by byte and extended line by line to both
+sides, which covers a passage to its edges.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +21,11 @@ from valuator.sources.tables import read_table
 
 #: Shorter repeated runs stay: they meet by chance.
 MIN_WORDS = 50
-BROADCAST_ROWS = 500_000
+#: Tables up to this size, as measured, go to every executor; larger ones are shuffled.
+BROADCAST_BYTES = 64 << 20
+_ROLL = 0x9E3779B97F4A7C15
 _RUN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                     T.StructField("digest", T.BinaryType())])
+                     T.StructField("lines", T.BinaryType())])
 _CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())])
 
 
@@ -50,6 +53,20 @@ def shortest_runs(lines: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def boundaries(data: bytes, lines: list[tuple[int, int, int]], runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """For each of the shortest runs, the line that its boundary follows and the rolling hash there.
+
+    The hash spans two lines; a run of a single line has its boundary at that line's end.
+    """
+    line = [xxhash.xxh64_intdigest(data[a:b]) for a, b, _ in lines]
+    rolling = [(a * _ROLL + b) % (1 << 64) for a, b in zip(line, line[1:])]
+    found = []
+    for first, last in runs:
+        at = min(range(first, last), key=rolling.__getitem__, default=first)
+        found.append((at, (rolling[at] if last > first else line[at]) - (1 << 63)))
+    return found
+
+
 def extended_runs(runs: list[tuple[int, int]], number: int, n_lines: int) -> list[tuple[int, int]]:
     """A shortest run, and it with more lines on one side, up to where the next one takes over.
 
@@ -77,21 +94,22 @@ def without_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def _hashes(texts: pd.Series) -> pd.Series:
+def _boundaries(texts: pd.Series) -> pd.Series:
     def of(data):
         lines = worded_lines(data)
-        return [xxhash.xxh64_intdigest(data[lines[a][0]:lines[b][1]]) - (1 << 63) for a, b in shortest_runs(lines)]
+        return [at_hash for _, at_hash in dict.fromkeys(boundaries(data, lines, shortest_runs(lines)))]
     return texts.map(of)
 
 
 @F.pandas_udf(T.ArrayType(_RUN))
-def _extended(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+def _runs_around(texts: pd.Series, repeated: pd.Series) -> pd.Series:
     def of(data, wanted):
-        lines = worded_lines(data)
+        lines, wanted = worded_lines(data), set(wanted.tolist())
         runs = shortest_runs(lines)
-        spans = [(lines[a][0], lines[b][1]) for i in wanted for a, b in extended_runs(runs, i, len(lines))]
-        return [(start, end, blake2b(data[start:end], digest_size=16).digest()) for start, end in spans]
-    return pd.Series([of(t, n) for t, n in zip(texts, numbers)], dtype="object")
+        near = [i for i, (_, at_hash) in enumerate(boundaries(data, lines, runs)) if at_hash in wanted]
+        spans = [(lines[a][0], lines[b][1]) for i in near for a, b in extended_runs(runs, i, len(lines))]
+        return [(start, end, data[start:end]) for start, end in spans]
+    return pd.Series([of(t, w) for t, w in zip(texts, repeated)], dtype="object")
 
 
 @F.pandas_udf(_CUT)
@@ -100,30 +118,33 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     return pd.DataFrame({"text": [t.decode() for t, _ in cut], "removed": [n for _, n in cut]})
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Let every executor have `df`, a stored table, if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """Let every executor have `df`, a stored table, if its rows take few bytes together."""
+    size = df.agg(F.sum(row_bytes + 32)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What to remove: `key` of the text and `spans`, the byte offsets of runs of its lines.
 
-    Short hashes find the shortest runs that may repeat; long digests of these and of their
-    extensions decide.  The copy in the smallest document id, and there the first, stays.
+    Boundaries that more than one place has tell which runs may repeat; the bytes of their
+    lines decide.  The copy in the smallest document id, and there the first, stays.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("data"))
-    runs = stored(texts.select("key", F.posexplode(_hashes("data")).alias("number", "hash")), "runs")
+    cuts = stored(texts.select("key", F.posexplode(_boundaries("data")).alias("number", "hash")), "boundaries")
     place = F.col("key").bitwiseXOR(F.col("number").cast("long"))
-    often = stored(runs.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                   .where("a != b").select("hash"), "repeated-runs")
-    suspects = stored(runs.join(_small(often), "hash").groupBy("key").agg(F.collect_set("number").alias("numbers")), "suspects")
-    found = stored(texts.join(_small(suspects), "key").select("doc_id", "key", F.explode(_extended("data", "numbers")).alias("r"))
-                   .select("doc_id", "key", "r.*"), "extended-runs")
+    often = stored(cuts.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                   .where("a != b").select("hash"), "repeated-boundaries")
+    suspects = stored(cuts.join(_small(often, F.lit(8)), "hash").groupBy("key").agg(F.collect_set("hash").alias("hashes")),
+                      "suspects")
+    found = stored(texts.join(_small(suspects, 8 * F.size("hashes")), "key")
+                   .select("doc_id", "key", F.explode(_runs_around("data", "hashes")).alias("r"))
+                   .select("doc_id", "key", "r.*"), "runs")
     place = F.struct("doc_id", "key", "start")
-    first = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("digest", "first"), "first-runs")
-    return (found.join(_small(first), "digest").where(~place.eqNullSafe(F.col("first")))
+    first = stored(found.groupBy("lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("lines", "first"), "first-runs")
+    return (found.join(_small(first, F.length("lines") + 32), "lines").where(~place.eqNullSafe(F.col("first")))
             .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
@@ -135,7 +156,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Null texts stay null.  Rows that repeat an id and its text count as one document and are
     cut alike.
     """
-    gone = _small(stored(repeated_passages(docs, id_col, text_col), "repeated-passages")).select(
+    gone = _small(stored(repeated_passages(docs, id_col, text_col), "repeated-passages"), 16 * F.size("spans")).select(
         F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     rows = docs.join(gone, F.xxhash64(id_col, text_of(text_col)) == F.col("_key"), "left")
     cut = (rows.where(F.col("_spans").isNotNull())
