@@ -118,3 +118,30 @@ def test_overlapping_and_blank_lines_match_a_brute_force_search(spark):
     want = _without_repeats(texts)
     assert all(out[i].text == (want[i] if out[i].removed_passages else texts[i]) for i in range(len(texts)))
     assert all(out[i].removed_passages or want[i].strip() == texts[i].strip() for i in range(len(texts)))
+
+
+def test_counts_differ_in_as_many_bits_as_their_manhattan_distance():
+    rng = random.Random(5)
+    prints = [rng.getrandbits(64) for _ in range(50)] + [0, 2**64 - 1]
+    codes = simhash.segment_counts(np.array(prints, dtype=np.uint64)).tolist()
+    counts = [[(p >> 2 * i & 3).bit_count() for i in range(32)] for p in prints]
+    for a, x, p in zip(codes, counts, prints):
+        for b, y, q in zip(codes, counts, prints):
+            assert (a ^ b).bit_count() == sum(abs(i - j) for i, j in zip(x, y)) <= (p ^ q).bit_count()
+
+
+def test_a_passage_has_the_same_boundaries_wherever_it_stands():
+    rng = random.Random(6)
+    for words in (1, 7, 30, 60):
+        passage = "\n".join(_sentence(rng, words) for _ in range(1 + 50 // words))
+        found = []
+        for _ in range(20):
+            text = f"{_sentence(rng, 9)}\n{passage}\n{_sentence(rng, rng.randint(1, 70))}".encode()
+            lines = passages.worded_lines(text)
+            found.append({h for _, h in passages.boundaries(text, lines, passages.shortest_runs(lines))})
+        assert set.intersection(*found)
+
+
+def test_passages_are_found_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BROADCAST_BYTES", -1)
+    test_overlapping_and_blank_lines_match_a_brute_force_search(spark)

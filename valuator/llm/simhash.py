@@ -2,8 +2,9 @@
 
 A fingerprint maps to the number of set bits in each of its 32 two-bit segments.
 The Manhattan distance of two such vectors never exceeds the number of bits in
-which the fingerprints differ, so a range join on the vectors finds every pair
-within the limit; the exact bit distance then decides.
+which the fingerprints differ.  So a range join under that distance, cell by cell
+of a grid over the vectors, finds every pair within the limit; the exact bit
+distance then decides.
 """
 
 from __future__ import annotations
@@ -99,10 +100,18 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def _segment_counts(column: str) -> Column:
-    """The number of set bits (0 to 2) in each two-bit segment, in that segment's place."""
-    even = F.col(column).bitwiseAND(F.lit(EVEN_BITS))
-    odd = F.shiftrightunsigned(column, 1).bitwiseAND(F.lit(EVEN_BITS))
-    return F.shiftleft(even.bitwiseAND(odd), 1).bitwiseOR(even.bitwiseXOR(odd))
+    """The number of set bits in each two-bit segment, in that segment's place: 0 as 00, 1 as 01, 2 as 11.
+
+    Written so, two vectors of counts differ in as many bits as their Manhattan distance.
+    """
+    even, odd = F.col(column).bitwiseAND(F.lit(EVEN_BITS)), F.shiftrightunsigned(column, 1).bitwiseAND(F.lit(EVEN_BITS))
+    return F.shiftleft(even.bitwiseAND(odd), 1).bitwiseOR(even.bitwiseOR(odd))
+
+
+def segment_counts(prints: np.ndarray) -> np.ndarray:
+    """The same for an array of fingerprints."""
+    even, odd = prints & np.uint64(EVEN_BITS), prints >> np.uint64(1) & np.uint64(EVEN_BITS)
+    return (even & odd) << np.uint64(1) | even | odd
 
 
 def _grid_masks(blocks: int, same: int) -> list[int]:
@@ -141,19 +150,22 @@ def _links(rows: np.ndarray, cuts: np.ndarray, max_bits: int) -> pa.RecordBatch:
 def cell_links(ids: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """One pair per fingerprint that some other one in the cell reaches.
 
-    Walks each component outward; a fingerprint that was reached is not compared
-    again, so a dense cluster costs little more than one pass.
+    Walks each component outward.  Of the fingerprints whose counts lie within the
+    Manhattan distance, the exact bit distance picks those that link.  One that was
+    reached is not compared again, so a dense cluster costs little more than one pass.
     """
-    found = []
+    found, counts = [], segment_counts(prints)
     while len(prints) > 1:
-        root, reached = int(ids[0]), [prints[0]]
-        ids, prints = ids[1:], prints[1:]
+        root, reached = int(ids[0]), [(prints[0], counts[0])]
+        ids, prints, counts = ids[1:], prints[1:], counts[1:]
         while reached and len(prints):
-            near = np.bitwise_count(prints ^ reached.pop()) <= max_bits
-            if near.any():
+            at, at_counts = reached.pop()
+            near = np.flatnonzero(np.bitwise_count(counts ^ at_counts) <= max_bits)
+            near = near[np.bitwise_count(prints[near] ^ at) <= max_bits]
+            if len(near):
                 found += [(root, i) for i in ids[near].tolist()]
-                reached.extend(prints[near])
-                ids, prints = ids[~near], prints[~near]
+                reached.extend(zip(prints[near], counts[near]))
+                ids, prints, counts = (np.delete(x, near) for x in (ids, prints, counts))
     return found
 
 
