@@ -25,7 +25,7 @@ MIN_WORDS = 50
 BROADCAST_BYTES = 64 << 20
 _ROLL = 0x9E3779B97F4A7C15
 _RUN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                     T.StructField("lines", T.BinaryType())])
+                     T.StructField("digest", T.BinaryType()), T.StructField("lines", T.BinaryType())])
 _CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())])
 
 
@@ -108,7 +108,7 @@ def _runs_around(texts: pd.Series, repeated: pd.Series) -> pd.Series:
         runs = shortest_runs(lines)
         near = [i for i, (_, at_hash) in enumerate(boundaries(data, lines, runs)) if at_hash in wanted]
         spans = [(lines[a][0], lines[b][1]) for i in near for a, b in extended_runs(runs, i, len(lines))]
-        return [(start, end, data[start:end]) for start, end in spans]
+        return [(start, end, xxhash.xxh3_128_digest(data[start:end]), data[start:end]) for start, end in spans]
     return pd.Series([of(t, w) for t, w in zip(texts, repeated)], dtype="object")
 
 
@@ -128,7 +128,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """What to remove: `key` of the text and `spans`, the byte offsets of runs of its lines.
 
     Boundaries that more than one place has tell which runs may repeat; the bytes of their
-    lines decide.  The copy in the smallest document id, and there the first, stays.
+    lines decide: a digest stands for one run only once all runs with it have proved equal.
+    (Should different runs ever share one, they stay.)  The copy in the smallest document
+    id, and there the first, stays.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("data"))
@@ -142,9 +144,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                    .select("doc_id", "key", F.explode(_runs_around("data", "hashes")).alias("r"))
                    .select("doc_id", "key", "r.*"), "runs")
     place = F.struct("doc_id", "key", "start")
-    first = stored(found.groupBy("lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("lines", "first"), "first-runs")
-    return (found.join(_small(first, F.length("lines") + 32), "lines").where(~place.eqNullSafe(F.col("first")))
+    same = found.groupBy("digest", "lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = stored(same.groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+                   .where("n > 1 AND different = 1").select("digest", "first"), "first-runs")
+    return (found.join(_small(first, F.lit(64)), "digest").where(~place.eqNullSafe(F.col("first")))
             .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
