@@ -1,12 +1,15 @@
 import math
 import os
+import random
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from valuator.llm import counts
 from valuator.llm.counts import piece_costs, trie_counts
 from valuator.llm.tokenization import TOKENIZER_FILE, Decoder, Encoder, MergeAutomaton, read_definition
 
@@ -60,3 +63,36 @@ def test_trie_counts_match_a_search_over_all_segmentations():
 
 def test_piece_costs_are_a_distribution():
     assert math.isclose(sum(math.exp(-c) for c in piece_costs(read_definition()).values()), 1.0)
+
+
+def _segmentations(word, pieces):
+    if not word:
+        yield ()
+    for end in range(1, len(word) + 1):
+        if word[:end] in pieces:
+            yield from ((word[:end], *rest) for rest in _segmentations(word[end:], pieces))
+
+
+def test_expected_pieces_match_all_segmentations():
+    rng = random.Random(8)
+    pieces = {bytes([c]) for c in b"abc"} | {bytes(rng.choices(b"abc", k=rng.randint(2, 4))) for _ in range(20)}
+    costs = {p: rng.uniform(1, 6) for p in sorted(pieces)}
+    words = sorted({bytes(rng.choices(b"abc", k=rng.randint(1, 9))): rng.randint(1, 9) for _ in range(60)}.items())
+    want = dict.fromkeys(costs, 0.0)
+    for word, n in words:
+        ways = {s: math.exp(-sum(costs[p] for p in s)) for s in _segmentations(word, pieces)}
+        for way, chance in ways.items():
+            for piece in way:
+                want[piece] += n * chance / sum(ways.values())
+    got = counts.expected_pieces(words, costs)
+    assert {p: got[p] / counts.UNIT for p in costs} == pytest.approx(want, abs=0.01)
+    assert got == counts.expected_pieces(reversed(words), costs)
+
+
+def test_fitting_makes_the_documents_likelier(spark):
+    costs = {bytes([c]): 3.0 for c in b" abcd"} | {b"ab": 3.0, b"cd": 3.0, b"bc": 3.0}
+    words = counts.word_counts(spark.createDataFrame([("ab ab ab abcd",), ("",), ("abcd ab",)], "text string"))
+    assert {r.word: r.n for r in words.collect()} == {"ab": 1, " ab": 3, " abcd": 1, "abcd": 1}
+    fitted = counts.fitted_costs(words, costs)
+    assert sum(math.exp(-c) for c in fitted.values()) == pytest.approx(1)
+    assert fitted[b"ab"] < fitted[b"cd"] < fitted[b"bc"] and fitted == counts.fitted_costs(words.repartition(3), costs)

@@ -1,33 +1,41 @@
 """Token counts under a unigram vocabulary, without producing the tokens.
 
 The distinct words of a batch form a trie.  Walking it depth first computes the
-unigram forward score of every prefix once, however many words share it.
+unigram forward score of every prefix once, however many words share it.  The
+probabilities of the pieces are fitted to all documents beforehand, by expectation
+maximisation over the same trie.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuator.llm.common import kept_by_worker, text_of
+from valuator.llm.common import kept_by_worker, stored, text_of
 from valuator.llm.tokenization import PRE_TOKEN, byte_symbols, read_definition
 from valuator.sources.tables import read_table
 
 #: Words whose count a worker remembers; a full table starts anew.
 REMEMBERED = 1_000_000
+#: Times that the probabilities are fitted to the documents.
+ROUNDS = 2
+#: Expected counts are added up in this fraction, as integers, so that their order changes nothing.
+UNIT = 1 << 16
 
 
 def piece_costs(definition: str) -> dict[bytes, float]:
-    """Negative log probability of each byte-level piece, by Zipf's law over its rank.
+    """Negative log probability of each byte-level piece before any text is seen.
 
     Public vocabularies list pieces by falling frequency and give no probabilities, so
-    the piece numbered r gets probability proportional to 1 / (r + 1).
+    by Zipf's law the piece numbered r starts with one proportional to 1 / (r + 1).
     """
     vocab, byte = json.loads(definition)["model"]["vocab"], byte_symbols()
     pieces = {bytes(byte[c] for c in t): i for t, i in vocab.items() if all(c in byte for c in t)}
@@ -35,6 +43,65 @@ def piece_costs(definition: str) -> dict[bytes, float]:
     return {t: math.log(i + 1) + norm for t, i in pieces.items()}
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word (`word`, `n`) stands in all of `texts`, one column of text; sorted within partitions."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = regex.compile(PRE_TOKEN).findall
+        for batch in batches:
+            found = Counter(w for text in batch.column(0) for w in words(text.as_py()))
+            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
+    found = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(found.sortWithinPartitions("word"), "word-counts")
+
+
+def expected_pieces(words: Iterable[tuple[bytes, int]], costs: dict[bytes, float]) -> dict[bytes, int]:
+    """How often each piece is expected in `words` with their counts, in units of 1 / UNIT.
+
+    Every segmentation of a word counts by its probability.  `ways[end]` holds the pieces
+    that can end there, each with its share of the probability of that prefix; words that
+    follow each other in sorted order share those of their common prefix.
+    """
+    longest, expected = max(map(len, costs), default=0), Counter()
+    forward, ways, before = [0.0], [[]], b""
+    for word, n in words:
+        shared = next((i for i, (a, b) in enumerate(zip(before, word)) if a != b), min(len(before), len(word)))
+        del forward[shared + 1:], ways[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            last = [(start, word[start:end]) for start in range(max(0, end - longest), end) if word[start:end] in costs]
+            scores = [forward[start] - costs[piece] for start, piece in last]
+            top = max(scores)
+            total = top + math.log(sum(math.exp(s - top) for s in scores))
+            forward.append(total)
+            ways.append([(start, piece, math.exp(s - total)) for (start, piece), s in zip(last, scores)])
+        mass, before = [0.0] * len(word) + [float(n)], word
+        for end in range(len(word), 0, -1):
+            if mass[end]:
+                for start, piece, share in ways[end]:
+                    mass[start] += mass[end] * share
+                    expected[piece] += round(mass[end] * share * UNIT)
+    return expected
+
+
+def fitted_costs(words: DataFrame, costs: dict[bytes, float]) -> dict[bytes, float]:
+    """The costs after one more round of expectation maximisation over `words`, a table of `word_counts`.
+
+    Each piece counts once more than expected, so that all stay possible.  The driver gets one
+    number per piece of the vocabulary.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(costs)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((w.as_py().encode(), n.as_py()) for batch in batches for w, n in zip(*batch.columns))
+        found = expected_pieces(rows, shared.value)
+        yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["piece", "n"])
+
+    sums = words.select("word", "n").mapInArrow(expect, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    counts = {bytes(r.piece): r.n / UNIT for r in sums}
+    total = math.log(math.fsum(counts.values()) + len(costs))
+    return {piece: total - math.log(counts.get(piece, 0) + 1) for piece in costs}
+
+
 def trie_counts(words: Iterable[bytes], costs: dict[bytes, float]) -> dict[bytes, int]:
     """Pieces in the likeliest segmentation of each distinct word (the shortest of equals).
 
@@ -62,8 +129,8 @@ def trie_counts(words: Iterable[bytes], costs: dict[bytes, float]) -> dict[bytes
 class WordCounter:
     """Counts texts batch by batch, remembering words from one batch to the next."""
 
-    def __init__(self, definition: str):
-        self.costs = piece_costs(definition)
+    def __init__(self, costs: dict[bytes, float]):
+        self.costs = costs
         self.words = regex.compile(PRE_TOKEN).findall
         self.known: dict[str, int] = {}
 
@@ -78,14 +145,18 @@ class WordCounter:
         return pd.Series([sum(map(self.known.__getitem__, words)) for words in split], dtype="int64")
 
 
-def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> DataFrame:
-    """`doc_id`, `n_chars` and `n_tokens` of every whole text under the unigram vocabulary.
+def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None,
+                 rounds: int = ROUNDS) -> DataFrame:
+    """`doc_id`, `n_chars` and `n_tokens` of every whole text under a unigram model of all texts.
 
     `path` names a byte-level tokenizer definition whose pieces are used, by default the
-    one in the folder TOKENIZER_DIR.  A null or empty text has no tokens.  Rows that repeat
+    one in the folder TOKENIZER_DIR; their probabilities are fitted to `docs` in `rounds` rounds.  A null or empty text has no tokens.  Rows that repeat
     are counted each; other columns are ignored.
     """
-    counter = docs.sparkSession.sparkContext.broadcast({"from": read_definition(path)})
+    costs, words = piece_costs(read_definition(path)), word_counts(docs.select(text_of(text_col)))
+    for _ in range(rounds):
+        costs = fitted_costs(words, costs)
+    counter = docs.sparkSession.sparkContext.broadcast({"from": costs})
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
