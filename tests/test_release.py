@@ -1,6 +1,7 @@
 """Smoke tests, releases, backtests and drift, against plainer computations of the same results."""
 
 import math
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import numpy as np
@@ -11,7 +12,8 @@ from frames import data_dir
 from valuator.operators import boosting as B
 from valuator.operators import distributions as D
 from valuator.operators import listings as L
-from valuator.plans import explain, release, requests, validation
+from valuator.operators import sampling
+from valuator.plans import explain, release, requests, training, validation
 from valuator.plans.common import load_version, raw_listings, score_clean
 from valuator.spec import FEATURES
 
@@ -66,6 +68,37 @@ def test_backtest_ignores_what_arrived_later(spark, src, tmp_path):
     assert sum(r.n_test for r in want) == posted.count() and all(r.month.day == 1 for r in want)
 
 
+def test_tuning_measures_the_chosen_depth_once(spark, src, tmp_path):
+    out = str(tmp_path / "tuned")
+    rows = validation.tune_price_model(spark, src, (2, 4), 3, SMALL, output_dir=out).orderBy("max_depth").collect()
+    best, = [r for r in rows if r.chosen]
+    assert [r.max_depth for r in rows] == [2, 4] and best.cv_rmse == min(r.cv_rmse for r in rows)
+    assert [r.test_rmse is None for r in rows] == [not r.chosen for r in rows]
+    run = training.train_price_model(spark, src, replace(SMALL, max_depth=best.max_depth)).first()
+    assert (run.n_train, run.n_test, run.rmse) == (best.n_train, best.n_test, round(best.test_rmse, 2))
+    assert {r.params["max_depth"]: r.metrics["cv_rmse"] for r in spark.read.parquet(f"{out}/runs").collect()} == {
+        str(r.max_depth): r.cv_rmse for r in rows}
+    stored = load_version(spark, f"{out}/model", "used_car_price", "tuned")
+    assert len(stored.model.trees) == SMALL.n_estimators
+    # Prices of test rows play no part in the choice.
+    test = training.prepare(spark, src).data.where("split = 'test'").select("listing_id", F.lit(True).alias("test"))
+    raw = raw_listings(spark, src)
+    changed = raw.join(test, "listing_id", "left").withColumn("price", F.when(F.col("test"), 5e6).otherwise(F.col("price")))
+    changed.select(raw.columns).write.parquet(str(tmp_path / "listings.parquet"))
+    again = validation.tune_price_model(spark, str(tmp_path), (2, 4), 3, SMALL).orderBy("max_depth").collect()
+    assert [(r.cv_rmse, r.chosen) for r in again] == [(r.cv_rmse, r.chosen) for r in rows]
+    assert again[rows.index(best)].test_rmse != best.test_rmse
+
+
+def test_folds_are_even_and_repeatable(spark):
+    for n in (0, 1, 2, 3, 100, 101):
+        rows = spark.range(n).withColumnRenamed("id", "listing_id")
+        folds = {r.listing_id: r.fold for r in sampling.deal_folds(rows, 3).collect()}
+        sizes = [list(folds.values()).count(i) for i in range(3)]
+        assert sum(sizes) == n and max(sizes) - min(sizes) <= 1
+        assert folds == {r.listing_id: r.fold for r in sampling.deal_folds(rows.repartition(5), 3).collect()}
+
+
 def test_curves_of_both_learners(spark, src, tmp_path):
     """Prices that follow the age are learned by both; equal prices leave no error."""
     raw = raw_listings(spark, src).withColumn("car_age", F.pmod("listing_id", F.lit(31)).cast("int"))

@@ -56,6 +56,11 @@ class Prepared:
     def positions(self) -> list[tuple[str, str]]:
         return model_positions()
 
+    def as_strings(self) -> dict:
+        """What a run records of its data."""
+        return {"train_size": str(self.n_train), "test_size": str(self.n_test), "categorical": ",".join(CATEGORICAL),
+                "numeric": ",".join(NUMERIC), "output": OUTPUT_NAME}
+
 
 def prepare(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed: int = 42,
             fit_on: str = "all") -> Prepared:
@@ -109,12 +114,21 @@ def model_tables(spark: SparkSession, prepared: Prepared, nodes: DataFrame, mode
     return load_version(spark, model_dir, name, version)
 
 
+def append_run(spark: SparkSession, out: str, run_id: str, experiment: str, started: datetime,
+               params: dict[str, str], metrics: dict[str, float]) -> None:
+    """Append one finished run to the table of runs below `out`."""
+    (spark.createDataFrame([(run_id, experiment, started, datetime.now(timezone.utc), params, metrics)],
+                           "run_id string, experiment string, started_at timestamp, ended_at timestamp, "
+                           "params map<string, string>, metrics map<string, double>")
+     .write.mode("append").parquet(os.path.join(out, "runs")))
+
+
 def train_gbt(spark: SparkSession, source_dir: str, params: B.BoostingParams = B.BoostingParams(),
               test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit boosted trees on the train split and predict the test split."""
     prepared = prepare(spark, source_dir, test_size, seed)
     data = prepared.data.select("listing_id", "split", "features", "label")
-    model = B.fit_gbt(data.where(F.col("split") == "train"), params)
+    model = B.fit_gbt(data.where(F.col("split") == "train"), [f for f, _ in prepared.positions], params)
     test = data.where(F.col("split") == "test")
     return B.predict_gbt(model, test).select("listing_id", "prediction")
 
@@ -125,8 +139,8 @@ def train_price_model(spark: SparkSession, source_dir: str,
                       experiment: str = "used_car_price", version: str | None = None) -> DataFrame:
     """Train, measure, store the model and record the run.
 
-    Writes under `output_dir`: `model/` (MLlib model plus the three model
-    tables and an input example), `runs/` (one appended run row), `reports/`
+    Writes under `output_dir`: `model/` (the three model tables and an
+    input example), `runs/` (one appended run row), `reports/`
     (validation curve, importances, SHAP summary of a sample of test rows,
     residual profile and actual-versus-predicted grid).  The model tables carry
     `version`, by default the run's id.  Returns the run row: sizes and hold-out
@@ -138,11 +152,9 @@ def train_price_model(spark: SparkSession, source_dir: str,
     started = datetime.now(timezone.utc)
     prepared = prepare(spark, source_dir, test_size, seed)
     data = prepared.data.select("listing_id", "split", "features", "label")
-    model = B.fit_gbt(data.where(F.col("split") == "train"), params)
-    features = [f for f, _ in prepared.positions]
+    model = B.fit_gbt(data.where(F.col("split") == "train"), [f for f, _ in prepared.positions], params)
     model_dir = os.path.join(out, "model")
-    nodes = B.export_nodes(spark, model, features, model_dir, MODEL_NAME, version)
-    stored = model_tables(spark, prepared, nodes, model_dir, MODEL_NAME, version)
+    stored = model_tables(spark, prepared, model.node_table(spark, MODEL_NAME, version), model_dir, MODEL_NAME, version)
     (S.input_example(prepared.data.where(F.col("split") == "train")).select("listing_id", *FEATURES, "features")
      .write.mode("overwrite").parquet(os.path.join(model_dir, "input_example.parquet")))
 
@@ -164,21 +176,12 @@ def train_price_model(spark: SparkSession, source_dir: str,
     M.actual_vs_predicted(test).write.mode("overwrite").parquet(os.path.join(reports, "actual_vs_predicted"))
 
     run = spark.createDataFrame(
-        [(run_id, experiment, prepared.n_train, prepared.n_test, metrics["mae"], metrics["rmse"],
+        [(run_id, prepared.n_train, prepared.n_test, metrics["mae"], metrics["rmse"],
           metrics["r2"], metrics["mape"])],
-        "run_id string, experiment string, n_train bigint, n_test bigint, mae double, "
-        "rmse double, r2 double, mape double")
-    params_map = {**params.as_strings(), "train_size": str(prepared.n_train),
-                  "test_size": str(prepared.n_test), "categorical": ",".join(CATEGORICAL),
-                  "numeric": ",".join(NUMERIC), "output": OUTPUT_NAME}
-    (run.select("run_id", "experiment", F.lit(started).alias("started_at"),
-                F.lit(datetime.now(timezone.utc)).alias("ended_at"),
-                F.create_map(*[x for k, v in sorted(params_map.items()) for x in (F.lit(k), F.lit(v))])
-                .alias("params"),
-                F.create_map(*[x for k in ("mae", "rmse", "r2", "mape") for x in (F.lit(k), F.col(k))])
-                .alias("metrics"))
-     .write.mode("append").parquet(os.path.join(out, "runs")))
-    return run.drop("experiment")
+        "run_id string, n_train bigint, n_test bigint, mae double, rmse double, r2 double, mape double")
+    append_run(spark, out, run_id, experiment, started, {**params.as_strings(), **prepared.as_strings()},
+               {k: metrics[k] for k in ("mae", "rmse", "r2", "mape")})
+    return run
 
 
 def score_raw(spark: SparkSession, raw: DataFrame, stored: StoredVersion) -> DataFrame:
@@ -199,11 +202,9 @@ def save_and_reload_model(spark: SparkSession, source_dir: str,
     out = output_dir or new_output_dir(spark, "save_and_reload_model")
     prepared = prepare(spark, source_dir, test_size, seed)
     data = prepared.data.select("listing_id", "split", "features", "label")
-    model = B.fit_gbt(data.where(F.col("split") == "train"), params)
-    features = [f for f, _ in prepared.positions]
+    model = B.fit_gbt(data.where(F.col("split") == "train"), [f for f, _ in prepared.positions], params)
     model_dir = os.path.join(out, "model")
-    nodes = B.export_nodes(spark, model, features, model_dir, MODEL_NAME, "1")
-    model_tables(spark, prepared, nodes, model_dir, MODEL_NAME, "1")
+    model_tables(spark, prepared, model.node_table(spark, MODEL_NAME, "1"), model_dir, MODEL_NAME, "1")
     reloaded = load_version(spark, model_dir, MODEL_NAME, "1")
 
     raw = L.current_listings(raw_listings(spark, source_dir))
