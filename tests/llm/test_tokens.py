@@ -58,7 +58,7 @@ def test_trie_counts_match_a_search_over_all_segmentations():
         return min((s + c, n + 1) for (s, n), c in options)
 
     words = [bytes(w) for n in range(9) for w in product(b"ab", repeat=n)]
-    assert trie_counts(words, costs) == {w: best(w)[1] for w in words}
+    assert trie_counts(words, counts.Pieces(costs)) == {w: best(w)[1] for w in words}
 
 
 def test_piece_costs_are_a_distribution():
@@ -84,9 +84,19 @@ def test_expected_pieces_match_all_segmentations():
         for way, chance in ways.items():
             for piece in way:
                 want[piece] += n * chance / sum(ways.values())
-    got = counts.expected_pieces(words, costs)
-    assert {p: got[p] / counts.UNIT for p in costs} == pytest.approx(want, abs=0.01)
-    assert got == counts.expected_pieces(reversed(words), costs)
+    got = counts.expected_pieces(words, counts.Pieces(costs)).tolist()
+    assert {p: n / counts.UNIT for p, n in zip(costs, got)} == pytest.approx(want, abs=0.01)
+    assert got == counts.expected_pieces(reversed(words), counts.Pieces(costs)).tolist()
+    # Words may be fitted in any groups.
+    apart = sum(counts.expected_pieces(words[i::3], counts.Pieces(costs)) for i in range(3))
+    assert got == apart.tolist()
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.text(st.sampled_from("aab's \n\t\x1c\x85 é2_"), max_size=30))
+def test_parts_have_the_words_of_the_text(text):
+    splitter = counts.Splitter()
+    assert [w for part in splitter.parts(text) for w in splitter.words(part)] == splitter.words(text)
 
 
 def test_fitting_makes_the_documents_likelier(spark):
