@@ -28,6 +28,8 @@ from valuator.sources.tables import read_table
 
 #: Parts of texts whose count a worker remembers; a full table starts anew.
 REMEMBERED = 1_000_000
+#: Texts that are held in parts at once.
+BATCH_ROWS = 2500
 #: Words that share one trie.
 TRIE_WORDS = 50_000
 #: A space beside other white space: there, how a text splits depends on more than one word.
@@ -283,7 +285,8 @@ def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return kept_by_worker(counter.value, WordCounter).count(texts)
+        counted = kept_by_worker(counter.value, WordCounter).count
+        return pd.concat([texts.iloc[:0].astype("int64"), *(counted(texts.iloc[i:i + BATCH_ROWS]) for i in range(0, len(texts), BATCH_ROWS))])
 
     return docs.select(F.col(id_col).alias("doc_id"), F.length(text_of(text_col)).cast("long").alias("n_chars"),
                        count(text_of(text_col)).alias("n_tokens"))
