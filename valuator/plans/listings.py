@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuator.functions.text import clean_category
 from valuator.operators import listings as L
+from valuator.operators.comparables import recent_medians
 from valuator.operators.ranks import exact_medians
 from valuator.plans.common import clean_current, current, raw_listings
 from valuator.spec import CATEGORICAL, NUMERIC, UNKNOWN
@@ -150,9 +153,8 @@ def comparable_prices(spark: SparkSession, source_dir: str, days: int = 90) -> D
     near = F.array(*[F.struct((F.col("year") + y).alias("year"), (period + later).alias("period")) for y in (-1, 0, 1) for later in (0, 1)])
     offers = L.labelled(cars.where(known)).select(F.inline(near), "manufacturer", "model", "at", F.col("price").alias("offer")).select(
         *keys, "at", F.lit(None).cast("long").alias("listing_id"), "offer")
-    before = Window.partitionBy(*keys).orderBy("at").rangeBetween(-micros, -1)
-    valued = asked.unionByName(offers).withColumns({"n_comparables": F.count("offer").over(before),
-                                                    "market_price": F.percentile("offer", 0.5).over(before)})
+    valued = (asked.unionByName(offers).repartition(*keys).sortWithinPartitions(*keys, "at")
+              .mapInArrow(partial(recent_medians, span=micros), "listing_id long, n_comparables long, market_price double"))
     return (current(spark, source_dir).select("listing_id", "price")
-            .join(valued.where("listing_id IS NOT NULL").select("listing_id", "n_comparables", "market_price"), "listing_id", "left")
+            .join(valued, "listing_id", "left")
             .select("listing_id", "price", F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"), "market_price"))
