@@ -12,6 +12,7 @@ from valuator.operators.ranks import exact_medians
 from valuator.plans.common import (
     assemble_for, clean_current, load_version, raw_listings, table,
 )
+from valuator.sources.tables import written_once
 from valuator.spec import CATEGORICAL, DEFAULT_MODEL, DEFAULT_VERSION, FEATURES, NUMERIC
 
 
@@ -103,7 +104,8 @@ def input_example(spark: SparkSession, source_dir: str, n: int = 5, seed: int =
 def fit_on_train_only(spark: SparkSession, source_dir: str, test_size: float = 0.2,
                       seed: int = 42) -> DataFrame:
     """Vectors whose medians and vocabulary come from the train split only."""
-    split = split_labelled(spark, source_dir, test_size, seed)
+    labelled = written_once(labelled_clean(spark, source_dir), "labelled-listings")
+    split = S.split_train_test(labelled, "listing_id", test_size, seed)
     train = split.where(F.col("split") == "train")
     med = exact_medians(train, list(NUMERIC))
     vocab = E.fit_vocabulary(train, CATEGORICAL)
