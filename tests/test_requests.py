@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,13 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     valid = RP.request_responses(spark, src)
     assert sorted(resp.select("request_id", "response").collect()) == \
         sorted(valid.select("request_id", "response").collect())
+
+
+def test_errors_of_a_long_request_parse_it_once(spark, tmp_path):
+    """A made-up request of 6,000 data rows, the last one too short."""
+    long = payload(list(FEATURES), [ROW] * 6000 + [ROW[:-1]])
+    requests = made_up_requests(spark).where("request_id = 1").limit(1)
+    requests.withColumn("payload", F.lit(long)).write.parquet(str(tmp_path / "score_requests.parquet"))
+    started = time.monotonic()
+    assert [tuple(r) for r in RP.request_errors(spark, str(tmp_path)).collect()] == [(1, "ep", "row_length")]
+    assert time.monotonic() - started < 20

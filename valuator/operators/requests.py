@@ -54,6 +54,15 @@ def with_validation(requests: DataFrame, features=FEATURES) -> DataFrame:
     return df.withColumn("error", error).drop("_cols_v", "_data_v")
 
 
+def with_outcome(validated: DataFrame, outcome: Column, *columns: str) -> DataFrame:
+    """`columns` of the requests whose `error` meets the condition `outcome`.
+
+    This explodes a list of one element or none.  The optimizer would push a filter below
+    the parse, which then ran again wherever its result is used, even for each data row.
+    """
+    return validated.select(*columns, F.explode(F.when(outcome, F.array(F.lit(True)))).alias("_met")).drop("_met")
+
+
 def _value(name: str) -> Column:
     """The variant value bound to column `name` in the current data row."""
     return F.element_at(F.col("_row"), F.array_position(F.col("_cols"), F.lit(name)).cast("int"))

@@ -47,7 +47,7 @@ def decode_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every request that cannot be scored, with the first reason it fails."""
     v = validated_requests(_requests(spark, source_dir))
-    return v.where(F.col("error").isNotNull()).select("request_id", "endpoint", "error")
+    return Q.with_outcome(v, F.col("error").isNotNull(), "request_id", "endpoint", "error")
 
 
 def signature_inputs(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
