@@ -149,7 +149,7 @@ def request_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The JSON response of each valid request: its predictions in data-row order."""
     v = validated_requests(_requests(spark, source_dir))
     scored = score_request_rows(spark, source_dir, Q.explode_rows(v))
-    return responses(v.where(F.col("error").isNull()), scored)
+    return responses(Q.with_outcome(v, F.col("error").isNull(), "request_id"), scored)
 
 
 def request_category_drift(spark: SparkSession, source_dir: str, name: str = DEFAULT_MODEL,
