@@ -1,6 +1,7 @@
 """Smoke tests, releases, backtests and drift, against plainer computations of the same results."""
 
 import math
+import threading
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -111,6 +112,18 @@ def test_curves_of_both_learners(spark, src, tmp_path):
     assert all(r.regularized_rmse < 1e-6 and r.plain_rmse < 1e-6 for r in equal)
 
 
+def test_both_learners_are_fitted_at_the_same_time(spark, src, monkeypatch):
+    """Each fit waits until the other one has begun."""
+    begun, fit = threading.Barrier(2, timeout=60), validation.R.fit_regularized_gbt
+
+    def together(*args):
+        begun.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(validation.R, "fit_regularized_gbt", together)
+    assert validation.regularized_validation_curve(spark, src, rounds=2, max_depth=2).count() == 2
+
+
 def test_contributions_by_manufacturer_average_to_the_summary(spark, src):
     rows = explain.shap_by_manufacturer(spark, src).toPandas()
     rows["sum"] = rows.mean_abs * rows.n_listings
