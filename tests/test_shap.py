@@ -73,6 +73,16 @@ def test_matches_brute_force(x):
     assert np.isclose(bias + phi.sum(), predict_matrix(model, X)[0])
 
 
+def test_many_rows_are_looked_up_by_the_conditions_they_break(monkeypatch):
+    """As exact as row by row, without a table of all rows, leaves and conditions."""
+    model = small_model()
+    prepared, X = SH.prepare(model), np.random.default_rng(3).integers(-1, 4, (200, 3)).astype(float)
+    X[::7, 1] = np.nan
+    want = np.concatenate([SH.shap_matrix(model, prepared, X[i:i + 1]) for i in range(len(X))])
+    monkeypatch.setattr(SH, "_indicators", None)
+    assert np.allclose(SH.shap_matrix(model, prepared, X), want, atol=1e-12)
+
+
 def test_random_ensembles_match_brute_force():
     rng = np.random.default_rng(7)
     for trial in range(20):
