@@ -37,3 +37,12 @@ def test_taken_words_meet_the_targets_and_the_mix_holds_them(spark):
     assert all(abs(sum(v) - target) <= mixing.BLOCK_WORDS for (_, target), v in total.items())
     assert sorted(taken) == sorted(mixing.mixture(df.repartition(7)).collect())
     assert sum(len(r.text.split()) for r in mixing.mixed_documents(df).collect()) == sum(r.taken for r in taken)
+
+
+def test_texts_are_read_and_shuffled_once(spark):
+    df = spark.createDataFrame([(i, "a b c " * 20, 120, "s" if i % 3 else "t") for i in range(50)], "doc_id long, text string, n_chars int, source string")
+    mix = mixing.mixed_documents(df)
+    plan = mix._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation" in line and "text#" in line for line in plan) == 1
+    rows = mix.collect()
+    assert any(r.n_chars < 120 for r in rows) and all(r.n_chars == len(r.text) for r in rows)

@@ -127,8 +127,8 @@ def _taken(max_repeats: int) -> Column:
 
 @F.pandas_udf(T.StringType())
 def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
-    """The start of each text up to the end of its word number `counts`."""
-    return pd.Series([_cut(t, n) for t, n in zip(texts, counts)], dtype="object")
+    """The start of each text up to the end of its word number `counts`; null for null."""
+    return pd.Series([None if t is None else _cut(t, n) for t, n in zip(texts, counts)], dtype="object")
 
 
 def _cut(text: str, count: int) -> str:
@@ -151,12 +151,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     times = F.expr("transform(sequence(0L, (_mix_taken - 1) div _mix_size), "
                    "i -> least(_mix_size, _mix_taken - i * _mix_size))")
     text_col = options.get("text_col", "text")
-    rows = every.join(taken, "_mix_row").withColumn("_mix_words", F.explode(times))
-    whole = rows.where("_mix_words = _mix_size")
-    part = rows.where("_mix_words < _mix_size").withColumn(text_col, first_words(text_col, "_mix_words"))
+    # One join serves whole and cut texts, so the texts are shuffled once; only those to cut go to Python.
+    cut = F.col("_mix_words") < F.col("_mix_size")
+    rows = (every.join(taken, "_mix_row").withColumn("_mix_words", F.explode(times))
+            .withColumn("_mix_start", first_words(F.when(cut, F.col(text_col)), "_mix_words"))
+            .withColumn(text_col, F.when(cut, F.col("_mix_start")).otherwise(F.col(text_col))))
     if "n_chars" in docs.columns:
-        part = part.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(part).select(*docs.columns)
+        rows = rows.withColumn("n_chars", F.when(cut, F.length("_mix_start").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return rows.select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
