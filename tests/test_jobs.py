@@ -43,6 +43,14 @@ def test_reload_scores_identically(spark):
     assert out.count() == listings.normalize_categories(spark, src).count()
 
 
+def test_scored_listings_are_not_broadcast(spark):
+    """A broadcast has to end in `spark.sql.broadcastTimeout`, which scoring many listings can outlast."""
+    out = training.save_and_reload_model(spark, data_dir("sf0.001"), BoostingParams(n_estimators=2, max_depth=2))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last
+
+
 def test_train_gbt_predicts_every_test_row(spark):
     src = data_dir("sf0.001")
     p = BoostingParams(n_estimators=5, max_depth=3)
