@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from valuator.operators import shap as SH
+from valuator.operators.ranks import exact_array_ranks
 from valuator.operators.trees import ensemble_from_nodes, predict_matrix
+from valuator.plans.explain import summarised
 
 
 def node(tree, nid, feature=None, thr=None, left=None, right=None, value=None, cover=1.0):
@@ -140,3 +142,33 @@ def test_stored_version_contributions_add_up(spark):
     assert bad == 0
     assert per_row.count() == pred.count()
     assert os.path.isdir(src)
+
+
+def test_ranks_of_array_elements_are_exact(spark):
+    rng = np.random.default_rng(5)
+    X = np.stack([rng.normal(size=400), rng.integers(-2, 3, 400) * 0.5, np.where(rng.random(400) < 0.5, -0.0, 1e-310),
+                  rng.choice([-np.inf, -1e300, 1.0, np.nextafter(1.0, 2), np.inf], 400)], axis=1)
+    rows = spark.createDataFrame([(r.tolist(),) for r in X], "v array<double>").repartition(3)
+    ranks = {1, 20, 21, 200, 381, 400}
+    found = exact_array_ranks(rows, "v", {i: ranks for i in range(4)})
+    assert found == {(i, k): np.sort(X[:, i])[k - 1] for i in range(4) for k in ranks}
+    with pytest.raises(ValueError, match="rank 401"):
+        exact_array_ranks(rows, "v", {0: {401}})
+
+
+def test_summary_matches_numpy_without_a_row_per_feature_kept(spark, monkeypatch):
+    kept, persist = [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    model = small_model()
+    X = np.random.default_rng(3).uniform(-1, 3, (300, 3)).astype(np.float32)
+    X[0, 0] = np.inf
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(X)], "listing_id long, features array<float>")
+    got = {r["feature"]: r for r in summarised(rows, model).collect()}
+    phi = SH.shap_matrix(model, SH.prepare(model), X.astype(np.float64))
+    for i, f in enumerate(model.features):
+        finite = np.isfinite(X[:, i])
+        assert got[f]["mean_abs"] == pytest.approx(np.abs(phi[:, i]).mean())
+        assert [got[f]["p05"], got[f]["p95"]] == pytest.approx(np.quantile(phi[:, i], [0.05, 0.95]).tolist())
+        assert got[f]["corr"] == pytest.approx(np.corrcoef(X[finite, i].astype(float), phi[finite, i])[0, 1])
+    assert sorted(r["rank"] for r in got.values()) == [1, 2, 3]
+    assert kept == [["listing_id", "contributions", "bias", "features"]]
